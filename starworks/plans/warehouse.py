@@ -580,9 +580,11 @@ fact_safety_incidents AS (
 """
 
 
-def with_star_schema(select: str) -> str:
-    """A DuckDB query over the star schema's tables, defined as common table expressions."""
-    return f"WITH {STAR_SCHEMA_CTES}\n{select}"
+def with_star_schema(select: str, ctes: str = "") -> str:
+    """A DuckDB query over the star schema's tables, defined as common table expressions;
+    ``ctes`` adds further named expressions after them."""
+    more = f",\n{ctes.strip()}" if ctes.strip() else ""
+    return f"WITH {STAR_SCHEMA_CTES}{more}\n{select}"
 
 
 TABLE_SQL = {name: with_star_schema(f"SELECT * FROM {name}") for name in TABLES}

@@ -121,3 +121,9 @@ def source_row_counts(sources: dict[str, DataFrame]) -> DataFrame:
 def source_scan(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Read the ten sources with their declared schemas and count the rows of each."""
     return source_row_counts(read_sources(spark, root, fmt))
+
+
+# Reference SQL (DuckDB): rows per source, over the sources registered under their names.
+SOURCE_SCAN_SQL = "\nUNION ALL ".join(
+    f"SELECT '{n}' AS source, CAST(count(*) AS BIGINT) AS rows FROM {n}" for n in SOURCE_NAMES
+)
