@@ -203,11 +203,12 @@ vw_project_delay_risk = _query(project_delay_risk)
 # ---------------------------------------------------------------------------------------
 
 
-def sql_ratio_half_up(num: str, den: str, scale: int, precision: int = 20) -> str:
+def sql_ratio_half_up(num: str, den: str, scale: int, precision: int = 20, operand_scale: int = 2) -> str:
     """Exact half-away-from-zero rounding of num / den in DuckDB, for operands with at
-    most two places."""
-    n = f"CAST(({num}) * 100 AS HUGEINT)"
-    d = f"CAST(NULLIF({den}, 0) * 100 AS HUGEINT)"
+    most ``operand_scale`` places."""
+    unit_in = 10**operand_scale
+    n = f"CAST(({num}) * {unit_in} AS HUGEINT)"
+    d = f"CAST(NULLIF({den}, 0) * {unit_in} AS HUGEINT)"
     q = f"((2 * abs({n}) * {10**scale} + abs({d})) // (2 * abs({d})))"
     unit = f"CAST({10.0**-scale:.{scale}f} AS DECIMAL({scale + 1},{scale}))" if scale else "1"
     return f"CAST(CAST(sign({n}) * sign({d}) * {q} AS DECIMAL(38,0)) * {unit} AS DECIMAL({precision},{scale}))"
