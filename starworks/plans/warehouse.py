@@ -327,6 +327,7 @@ class StarSchema:
         self._wide: dict[str, DataFrame] = {}
         self._tables: dict[str, DataFrame] = {}
         self._flagged: dict[str, DataFrame] = {}
+        self._rejected: dict[str, DataFrame] = {}
 
     # -- building blocks -------------------------------------------------------------
     def _flag(self, fact: str) -> DataFrame:
@@ -341,12 +342,24 @@ class StarSchema:
 
     def rejected(self, fact: str) -> DataFrame:
         """Quarantined rows: every source column plus ``reject_reason``."""
+        if fact in self._rejected:
+            return self._rejected[fact]
         src_name, reason = FACT_SOURCES_BY_TABLE[fact]
         return (
             self._flag(fact).filter(F.col(REJECT_FLAG))
             .select(*SOURCE_SCHEMAS[src_name].fieldNames(), F.lit(reason).alias("reject_reason"))
         )
 
+    def stage_outputs(self) -> None:
+        """Write every table (before narrowing) and quarantine once to the stage, so the
+        exports, checks and publishing that follow read them instead of recomputing the
+        numbering and lookups for each action."""
+        for name in TABLES:
+            self._wide[name] = self._stage(self.wide(name), f"wide_{name}")
+            self._tables.pop(name, None)
+        for fact in FACTS:
+            self._rejected[fact] = self._stage(self.rejected(fact), f"{fact}_rejects")
+
     def wide(self, name: str) -> DataFrame:
         """A warehouse table before narrowing to its declared types."""
         if name not in self._wide:
