@@ -75,6 +75,12 @@ def _bind(df: DataFrame, name: str, schema: T.StructType, from_text: bool) -> Da
     return df.select(*cols)
 
 
+def bind_source(df: DataFrame, name: str) -> DataFrame:
+    """Bind a frame (batch or stream) of a source's landed Parquet rows to its declared
+    schema, with NaN read as NULL."""
+    return _bind(df, name, SOURCE_SCHEMAS[name], from_text=False)
+
+
 def read_source(
     spark: SparkSession, root: str, name: str, fmt: str = "parquet"
 ) -> DataFrame:
