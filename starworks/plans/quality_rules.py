@@ -25,6 +25,7 @@ from starworks.operators.quality import (
     threshold_rule,
     union_all,
 )
+from starworks.plans.access import fact_rows
 from starworks.plans.warehouse import StarSchema, load_star_schema, with_star_schema
 from starworks.sources.schemas import FACTS
 
@@ -69,7 +70,7 @@ def batch_accounting(star: StarSchema) -> DataFrame:
 def evaluate_rules(star: StarSchema, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """The six rule rows (rule, rule_order, passed, failed_rows) for one batch."""
     s = settings
-    progress = star.table("fact_project_progress")
+    progress = fact_rows(star, "fact_project_progress", resolve=True)
     grain = progress.groupBy("project_key", "date_key").agg(F.count(F.lit(1)).alias("n"))
     r1 = rule_rows(grain, [("unique_project_date", 1, F.sum(F.col("n") - 1))])
     r2 = rule_rows(
@@ -80,7 +81,7 @@ def evaluate_rules(star: StarSchema, settings: QualitySettings = QualitySettings
             + F.count_if(_out_of("actual_progress_pct", s.progress_min, s.progress_max)),
         )],
     )
-    costs = star.table("fact_project_costs")
+    costs = fact_rows(star, "fact_project_costs")
     r3 = rule_rows(
         costs,
         [(
@@ -92,12 +93,12 @@ def evaluate_rules(star: StarSchema, settings: QualitySettings = QualitySettings
         )],
     )
     r4 = rule_rows(
-        star.table("fact_equipment_usage"),
+        fact_rows(star, "fact_equipment_usage"),
         [("equipment_hours_in_range", 4,
           F.count_if(_out_of("operating_hours", s.hours_min, s.hours_max)))],
     )
     null_cells = [
-        star.table(fact).agg(
+        fact_rows(star, fact, resolve=True).agg(
             sum((F.count_if(F.col(k).isNull()) for k in keys), F.lit(0)).alias("n")
         )
         for fact, keys in GATE_KEYS.items()

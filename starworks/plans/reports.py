@@ -26,6 +26,7 @@ from starworks.plans.views import (
     project_progress_summary,
     sql_ratio_half_up,
 )
+from starworks.plans.access import dim_table, fact_rows
 from starworks.plans.warehouse import StarSchema, load_star_schema, with_star_schema
 
 
@@ -34,12 +35,12 @@ def _dec(c: Column | str, p: int, s: int) -> Column:
 
 
 def _with_dates(star: StarSchema, fact: str, *cols: str) -> DataFrame:
-    dates = star.table("dim_date").select("date_key", *cols)
-    return star.table(fact).join(dates, "date_key")
+    dates = dim_table(star, "dim_date").select("date_key", *cols)
+    return fact_rows(star, fact).join(dates, "date_key")
 
 
 def _project_ids(star: StarSchema, *extra: str) -> DataFrame:
-    return star.table("dim_project").select("project_key", "project_id", *extra)
+    return dim_table(star, "dim_project").select("project_key", "project_id", *extra)
 
 
 # -- reporting measures -------------------------------------------------------------------
@@ -72,7 +73,7 @@ def cost_measures_by(costs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def cost_measures(star: StarSchema) -> DataFrame:
     """Cost measures per project and cost category (category text taken exactly)."""
-    per_key = star.table("fact_project_costs").groupBy("project_key", "cost_category").agg(
+    per_key = fact_rows(star, "fact_project_costs").groupBy("project_key", "cost_category").agg(
         F.sum("actual_cost_myr").alias("actual_cost_myr"),
         F.sum("planned_cost_myr").alias("planned_cost_myr"),
     )
@@ -82,13 +83,13 @@ def cost_measures(star: StarSchema) -> DataFrame:
 
 def project_kpi_measures(star: StarSchema) -> DataFrame:
     """Per project: peak actual progress, mean utilization and reportable incidents."""
-    progress = star.table("fact_project_progress").groupBy("project_key").agg(
+    progress = fact_rows(star, "fact_project_progress").groupBy("project_key").agg(
         F.max("actual_progress_pct").alias("latest_actual_progress")
     )
-    usage = star.table("fact_equipment_usage").groupBy("project_key").agg(
+    usage = fact_rows(star, "fact_equipment_usage").groupBy("project_key").agg(
         F.avg(F.col("utilization_pct").cast("double")).alias("average_utilization")
     )
-    incidents = star.table("fact_safety_incidents").groupBy("project_key").agg(
+    incidents = fact_rows(star, "fact_safety_incidents").groupBy("project_key").agg(
         F.count_if(F.coalesce(F.col("reportable"), F.lit(False))).alias("_rep")
     )
     return (
@@ -114,7 +115,7 @@ def executive_overview(star: StarSchema) -> DataFrame:
     budget = budget_vs_actual(star).select("project_id", "budget_consumed_pct", "budget_variance_myr")
     risk = project_delay_risk(star).select("project_id", "delay_risk")
     return (
-        star.table("dim_project").select("project_id", "project_name")
+        dim_table(star, "dim_project").select("project_id", "project_name")
         .join(progress, "project_id", "left")
         .join(budget, "project_id", "left")
         .join(risk, "project_id", "left")
@@ -190,12 +191,12 @@ def budget_burn_curve(star: StarSchema) -> DataFrame:
 
 def utilization_by_type(star: StarSchema) -> DataFrame:
     """Utilization, idle hours, fuel and maintenance cost per equipment type."""
-    per_key = star.table("fact_equipment_usage").groupBy("equipment_key").agg(
+    per_key = fact_rows(star, "fact_equipment_usage").groupBy("equipment_key").agg(
         F.sum("utilization_pct").alias("_util"), F.count("utilization_pct").alias("_n"),
         F.sum("idle_hours").alias("_idle"), F.sum("fuel_consumed_litres").alias("_fuel"),
         F.sum("maintenance_cost_myr").alias("_maint"),
     )
-    types = star.table("dim_equipment").select("equipment_key", "equipment_type")
+    types = dim_table(star, "dim_equipment").select("equipment_key", "equipment_type")
     grouped = per_key.join(types, "equipment_key").groupBy("equipment_type").agg(
         F.sum("_util").alias("_util"), F.sum("_n").alias("_n"), F.sum("_idle").alias("_idle"),
         F.sum("_fuel").alias("_fuel"), F.sum("_maint").alias("_maint"),
@@ -211,7 +212,7 @@ def utilization_by_type(star: StarSchema) -> DataFrame:
 
 def incidents_by_severity(star: StarSchema) -> DataFrame:
     """Incident count and lost days per severity."""
-    return star.table("fact_safety_incidents").groupBy("severity").agg(
+    return fact_rows(star, "fact_safety_incidents").groupBy("severity").agg(
         F.count(F.lit(1)).cast("bigint").alias("incident_count"),
         F.coalesce(F.sum("lost_time_days"), F.lit(0)).cast("bigint").alias("lost_time_days"),
     )
@@ -226,17 +227,17 @@ def reportable_incident_trend(star: StarSchema) -> DataFrame:
 
 def contractor_safety_scorecard(star: StarSchema) -> DataFrame:
     """Per contractor: incidents, reportable incidents, lost days and actual spend."""
-    incidents = star.table("fact_safety_incidents").groupBy("contractor_key").agg(
+    incidents = fact_rows(star, "fact_safety_incidents").groupBy("contractor_key").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.coalesce(F.col("reportable"), F.lit(False))).alias("_rep"),
         F.sum("lost_time_days").alias("_lost"),
     )
-    spend = star.table("fact_project_costs").groupBy("contractor_key").agg(
+    spend = fact_rows(star, "fact_project_costs").groupBy("contractor_key").agg(
         F.sum("actual_cost_myr").alias("_spend")
     )
     zero = F.lit(0)
     return (
-        star.table("dim_contractor").select("contractor_key", "contractor_id", "contractor_name")
+        dim_table(star, "dim_contractor").select("contractor_key", "contractor_id", "contractor_name")
         .join(incidents, "contractor_key", "left")
         .join(spend, "contractor_key", "left")
         .select(
@@ -255,10 +256,10 @@ def incidents_by_trade(star: StarSchema) -> DataFrame:
     Incidents are first counted per worker, so distinct workers are an exact count of
     per-worker rows rather than a distinct over incident rows.
     """
-    per_worker = star.table("fact_safety_incidents").groupBy("worker_key").agg(
+    per_worker = fact_rows(star, "fact_safety_incidents").groupBy("worker_key").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("lost_time_days").alias("_lost")
     )
-    trades = star.table("dim_worker").select("worker_key", "trade")
+    trades = dim_table(star, "dim_worker").select("worker_key", "trade")
     return per_worker.join(trades, "worker_key").groupBy("trade").agg(
         F.sum("_n").cast("bigint").alias("incident_count"),
         F.coalesce(F.sum("_lost"), F.lit(0)).cast("bigint").alias("lost_time_days"),
@@ -268,12 +269,12 @@ def incidents_by_trade(star: StarSchema) -> DataFrame:
 
 def incidents_by_site(star: StarSchema) -> DataFrame:
     """Incidents, lost days and medical cost per site with its location."""
-    per_site = star.table("fact_safety_incidents").groupBy("site_key").agg(
+    per_site = fact_rows(star, "fact_safety_incidents").groupBy("site_key").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("lost_time_days").alias("_lost"),
         F.sum("medical_cost_myr").alias("_med"),
         F.count_if(F.coalesce(F.col("severity") == "Major", F.lit(False))).alias("_major"),
     )
-    sites = star.table("dim_site").select("site_key", "site_id", "project_id", "latitude", "longitude")
+    sites = dim_table(star, "dim_site").select("site_key", "site_id", "project_id", "latitude", "longitude")
     return per_site.join(sites, "site_key").select(
         "site_id", "project_id", "latitude", "longitude",
         F.col("_n").cast("bigint").alias("incident_count"),
@@ -285,7 +286,7 @@ def incidents_by_site(star: StarSchema) -> DataFrame:
 
 def top_delay_projects(star: StarSchema, n: int = 10) -> DataFrame:
     """The ``n`` projects with the most accumulated delay hours; ties by project_id."""
-    per_key = star.table("fact_project_progress").groupBy("project_key").agg(
+    per_key = fact_rows(star, "fact_project_progress").groupBy("project_key").agg(
         F.sum("delay_hours").alias("_delay")
     )
     named = per_key.join(_project_ids(star, "project_name"), "project_key")
@@ -302,7 +303,7 @@ def material_price_deviation(star: StarSchema) -> DataFrame:
     per_material = material_lines(star).groupBy("material_key").agg(
         F.sum("quantity").alias("_qty"), F.sum("actual_cost_myr").alias("_cost")
     )
-    materials = star.table("dim_material").select("material_key", "material_id", "unit_cost_myr")
+    materials = dim_table(star, "dim_material").select("material_key", "material_id", "unit_cost_myr")
     std = F.col("unit_cost_myr")
     gap = (F.col("_cost") - std * F.col("_qty")) * 100
     return per_material.join(materials, "material_key").select(
@@ -322,7 +323,7 @@ def cost_percentiles_by_category(star: StarSchema, accuracy: int = 10000) -> Dat
     map-side, so a category holding most lines never gathers its values in one task.
     The rank error is at most n / accuracy and every returned value occurs in the data.
     """
-    costs = star.table("fact_project_costs").filter(F.col("actual_cost_myr").isNotNull())
+    costs = fact_rows(star, "fact_project_costs").filter(F.col("actual_cost_myr").isNotNull())
     q = F.percentile_approx("actual_cost_myr", [0.5, 0.9, 0.99], accuracy)
     agg = costs.groupBy("cost_category").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
     return agg.select(
@@ -337,7 +338,8 @@ def equipment_distinct_per_project_month(star: StarSchema, exact: bool = True) -
     The exact form counts (project, month, machine) groups, a two-level aggregation that
     shuffles only distinct triples; ``exact=False`` uses a HyperLogLog sketch instead.
     """
-    usage = _with_dates(star, "fact_equipment_usage", "year", "month")
+    dates = dim_table(star, "dim_date").select("date_key", "year", "month")
+    usage = fact_rows(star, "fact_equipment_usage", resolve=True).join(dates, "date_key")
     keys = ["project_key", "year", "month"]
     if exact:
         per_machine = usage.groupBy(*keys, "equipment_key").agg(F.count(F.lit(1)).alias("_n"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starworks.functions.measures import delay_risk, ratio_half_up
+from starworks.plans.access import dim_key, dim_rows, fact_rows
 from starworks.plans.warehouse import StarSchema, load_star_schema, with_star_schema
 
 
@@ -22,14 +23,15 @@ def _dec(c, p: int, s: int):
 
 
 def _progress_with_dates(star: StarSchema) -> DataFrame:
-    dates = star.table("dim_date").select("date_key", "full_date")
-    return star.table("fact_project_progress").join(dates, "date_key")
+    dates = dim_rows(star, "dim_date", "full_date")
+    return fact_rows(star, "fact_project_progress").join(dates, "date_key")
 
 
 def project_progress_summary(star: StarSchema) -> DataFrame:
     """Per project: latest report date, peak planned and actual progress (independent
     maxima), their gap, total delay hours and mean crew size."""
-    per_key = _progress_with_dates(star).groupBy("project_key").agg(
+    pk = dim_key(star, "dim_project")
+    per_key = _progress_with_dates(star).groupBy(pk).agg(
         F.max("full_date").alias("latest_report_date"),
         F.max("planned_progress_pct").alias("_planned"),
         F.max("actual_progress_pct").alias("_actual"),
@@ -37,8 +39,8 @@ def project_progress_summary(star: StarSchema) -> DataFrame:
         F.sum("workers_on_site").alias("_workers"),
         F.count("workers_on_site").alias("_reports"),
     )
-    projects = star.table("dim_project").select("project_key", "project_id", "project_name", "project_type")
-    return per_key.join(projects, "project_key").select(
+    projects = dim_rows(star, "dim_project", "project_id", "project_name", "project_type")
+    return per_key.join(projects, pk).select(
         "project_id", "project_name", "project_type", "latest_report_date",
         _dec("_planned", 6, 2).alias("planned_progress_pct"),
         _dec("_actual", 6, 2).alias("actual_progress_pct"),
@@ -50,13 +52,14 @@ def project_progress_summary(star: StarSchema) -> DataFrame:
 
 def budget_vs_actual(star: StarSchema) -> DataFrame:
     """Per project: planned, actual and variance sums and the share of budget consumed."""
-    per_key = star.table("fact_project_costs").groupBy("project_key").agg(
+    pk = dim_key(star, "dim_project")
+    per_key = fact_rows(star, "fact_project_costs").groupBy(pk).agg(
         F.sum("planned_cost_myr").alias("planned_cost_myr"),
         F.sum("actual_cost_myr").alias("actual_cost_myr"),
         F.sum("budget_variance_myr").alias("budget_variance_myr"),
     )
-    projects = star.table("dim_project").select("project_key", "project_id", "project_name", "budget_myr")
-    return per_key.join(projects, "project_key").select(
+    projects = dim_rows(star, "dim_project", "project_id", "project_name", "budget_myr")
+    return per_key.join(projects, pk).select(
         "project_id", "project_name", "budget_myr",
         _dec("planned_cost_myr", 28, 2).alias("planned_cost_myr"),
         _dec("actual_cost_myr", 28, 2).alias("actual_cost_myr"),
@@ -68,7 +71,8 @@ def budget_vs_actual(star: StarSchema) -> DataFrame:
 
 def equipment_utilization(star: StarSchema) -> DataFrame:
     """Per project name and machine: unweighted mean of daily utilization and totals."""
-    per_key = star.table("fact_equipment_usage").groupBy("project_key", "equipment_key").agg(
+    pk, ek = dim_key(star, "dim_project"), dim_key(star, "dim_equipment")
+    per_key = fact_rows(star, "fact_equipment_usage").groupBy(pk, ek).agg(
         F.sum("utilization_pct").alias("_util"),
         F.count("utilization_pct").alias("_days"),
         F.sum("operating_hours").alias("_op"),
@@ -76,11 +80,9 @@ def equipment_utilization(star: StarSchema) -> DataFrame:
         F.sum("fuel_consumed_litres").alias("_fuel"),
         F.sum("maintenance_cost_myr").alias("_maint"),
     )
-    projects = star.table("dim_project").select("project_key", "project_name")
-    machines = star.table("dim_equipment").select(
-        "equipment_key", "equipment_id", "equipment_name", "equipment_type"
-    )
-    named = per_key.join(projects, "project_key").join(machines, "equipment_key")
+    projects = dim_rows(star, "dim_project", "project_name")
+    machines = dim_rows(star, "dim_equipment", "equipment_id", "equipment_name", "equipment_type")
+    named = per_key.join(projects, pk).join(machines, ek)
     grouped = named.groupBy("project_name", "equipment_id", "equipment_name", "equipment_type").agg(
         F.sum("_util").alias("_util"), F.sum("_days").alias("_days"),
         F.sum("_op").alias("_op"), F.sum("_idle").alias("_idle"),
@@ -98,21 +100,21 @@ def equipment_utilization(star: StarSchema) -> DataFrame:
 
 def material_lines(star: StarSchema) -> DataFrame:
     """Cost lines of category exactly 'Material' that name a known material."""
-    return star.table("fact_project_costs").filter(
-        (F.col("cost_category") == "Material") & F.col("material_key").isNotNull()
+    mk = dim_key(star, "dim_material")
+    return fact_rows(star, "fact_project_costs").filter(
+        (F.col("cost_category") == "Material") & F.col(mk).isNotNull()
     )
 
 
 def material_consumption(star: StarSchema) -> DataFrame:
     """Per project name and material: quantity, spend and realized unit cost."""
-    per_key = material_lines(star).groupBy("project_key", "material_key").agg(
+    pk, mk = dim_key(star, "dim_project"), dim_key(star, "dim_material")
+    per_key = material_lines(star).groupBy(pk, mk).agg(
         F.sum("quantity").alias("_qty"), F.sum("actual_cost_myr").alias("_cost")
     )
-    projects = star.table("dim_project").select("project_key", "project_name")
-    materials = star.table("dim_material").select(
-        "material_key", "material_id", "material_name", "category", "unit"
-    )
-    named = per_key.join(projects, "project_key").join(materials, "material_key")
+    projects = dim_rows(star, "dim_project", "project_name")
+    materials = dim_rows(star, "dim_material", "material_id", "material_name", "category", "unit")
+    named = per_key.join(projects, pk).join(materials, mk)
     grouped = named.groupBy("project_name", "material_id", "material_name", "category", "unit").agg(
         F.sum("_qty").alias("_qty"), F.sum("_cost").alias("_cost")
     )
@@ -126,14 +128,15 @@ def material_consumption(star: StarSchema) -> DataFrame:
 
 def safety_incident_summary(star: StarSchema) -> DataFrame:
     """Per project name and severity: incidents, lost days, medical cost, reportable."""
-    per_key = star.table("fact_safety_incidents").groupBy("project_key", "severity").agg(
+    pk = dim_key(star, "dim_project")
+    per_key = fact_rows(star, "fact_safety_incidents").groupBy(pk, "severity").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("lost_time_days").alias("_lost"),
         F.sum("medical_cost_myr").alias("_med"),
         F.count_if(F.coalesce(F.col("reportable"), F.lit(False))).alias("_rep"),
     )
-    projects = star.table("dim_project").select("project_key", "project_name")
-    grouped = per_key.join(projects, "project_key").groupBy("project_name", "severity").agg(
+    projects = dim_rows(star, "dim_project", "project_name")
+    grouped = per_key.join(projects, pk).groupBy("project_name", "severity").agg(
         F.sum("_n").alias("_n"), F.sum("_lost").alias("_lost"),
         F.sum("_med").alias("_med"), F.sum("_rep").alias("_rep"),
     )
@@ -155,14 +158,15 @@ def project_delay_risk(star: StarSchema) -> DataFrame:
     latest = F.max_by(
         F.struct("actual_progress_pct", "schedule_variance_pct"), F.col("full_date")
     )
-    per_key = _progress_with_dates(star).groupBy("project_key").agg(
+    pk = dim_key(star, "dim_project")
+    per_key = _progress_with_dates(star).groupBy(pk).agg(
         F.max("full_date").alias("assessment_date"),
         latest.alias("_latest"),
         F.sum("delay_hours").alias("_delay"),
     )
-    projects = star.table("dim_project").select("project_key", "project_id", "project_name")
+    projects = dim_rows(star, "dim_project", "project_id", "project_name")
     delay = _dec("_delay", 18, 2)
-    return per_key.join(projects, "project_key").select(
+    return per_key.join(projects, pk).select(
         "project_id", "project_name", "assessment_date",
         F.col("_latest.actual_progress_pct").alias("actual_progress_pct"),
         F.col("_latest.schedule_variance_pct").alias("schedule_variance_pct"),

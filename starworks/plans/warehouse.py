@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starworks.functions.dates import calendar_columns, date_key, parse_date
 from starworks.functions.measures import (
@@ -198,13 +199,18 @@ FACT_ROW_KEYS = {
 }
 
 
-def build_dimension(source: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Current rows of a master source with gapless surrogate keys (wide values)."""
+def current_dimension_rows(source: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The last row per natural key of a master source, with defaults and parsed dates."""
     current = keep_last(source, [spec.natural_key])
     current = fill_defaults(current, spec.defaults)
     for d in spec.dates:
         current = current.withColumn(d, parse_date(d))
-    current = current.select(*spec.columns)
+    return current.select(*spec.columns)
+
+
+def build_dimension(source: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Current rows of a master source with gapless surrogate keys (wide values)."""
+    current = current_dimension_rows(source, spec).sortWithinPartitions(spec.natural_key)
     keyed = sequential_key(current, natural_key_order(spec.natural_key), spec.surrogate_key)
     return keyed.select(F.col(spec.surrogate_key).cast("int").alias(spec.surrogate_key), *spec.columns)
 
@@ -276,6 +282,33 @@ def _fact_measures(fact: str) -> list[Column]:
     ]
 
 
+def _surrogate_to_natural(fact: str) -> dict[str, str]:
+    return {DIMENSION_SPECS[d].surrogate_key: c for c, d, _r in FACT_LOOKUPS[fact]}
+
+
+def analysis_schema(fact: str) -> T.StructType:
+    """A fact's warehouse schema without its row key; each dimension link column keeps
+    its surrogate-key name but holds the natural key text."""
+    links = _surrogate_to_natural(fact)
+    return T.StructType(
+        [
+            T.StructField(f.name, T.StringType(), True) if f.name in links else f
+            for f in warehouse_schema(fact).fields
+            if f.name != FACT_ROW_KEYS[fact]
+        ]
+    )
+
+
+def analysis_fact_rows(accepted: DataFrame, fact: str) -> DataFrame:
+    """Accepted fact rows with measures and natural-key links, without numbering or
+    lookups."""
+    rows = accepted
+    for sk, nk in _surrogate_to_natural(fact).items():
+        rows = rows.withColumn(sk, F.col(nk))
+    rows = rows.withColumn(FACT_ROW_KEYS[fact], F.lit(None).cast("long"))
+    return conform(rows.select(*_fact_measures(fact)), analysis_schema(fact))
+
+
 def number_in_source_order(accepted: DataFrame, fact: str) -> DataFrame:
     key = FACT_ROW_KEYS[fact]
     return sequential_key(accepted, [F.col(c).asc() for c in SOURCE_ORDER], key)
@@ -388,6 +421,39 @@ class StarSchema:
         """The four quarantine tables, named ``<fact>_rejects``."""
         return {f"{fact}_rejects": self.rejected(fact) for fact in FACTS}
 
+    # -- analysis rows -----------------------------------------------------------------
+    def analysis_fact(self, fact: str, resolve: bool = False) -> DataFrame:
+        """Fact rows for aggregation: narrowed measures and date_key, each dimension link
+        holding the natural key, and no row numbering.  With ``resolve`` a link that
+        matches no dimension row becomes NULL, as its surrogate key would."""
+        src_name, _reason = FACT_SOURCES_BY_TABLE[fact]
+        if fact in self._flagged:
+            flagged = self._flagged[fact]
+        else:
+            flagged = flag_source(self.sources[src_name], fact)
+        rows = analysis_fact_rows(flagged.filter(~F.col(REJECT_FLAG)), fact)
+        if resolve:
+            for _column, dim, _req in FACT_LOOKUPS[fact]:
+                sk = DIMENSION_SPECS[dim].surrogate_key
+                keys = self.analysis_dim(dim).select(F.col(sk).alias("_match"))
+                rows = rows.join(keys, rows[sk] == keys["_match"], "left").drop(sk)
+                rows = rows.withColumnRenamed("_match", sk)
+        return rows
+
+    def analysis_dim(self, name: str) -> DataFrame:
+        """Current dimension rows with narrowed values; the surrogate-key column holds the
+        natural key text, the link that analysis fact rows carry."""
+        if name == "dim_date":
+            return self.table(name)
+        spec = DIMENSION_SPECS[name]
+        rows = current_dimension_rows(self.sources[spec.source], spec)
+        rows = rows.withColumn(spec.surrogate_key, F.col(spec.natural_key))
+        schema = T.StructType(
+            [T.StructField(f.name, T.StringType(), True) if f.name == spec.surrogate_key else f
+             for f in warehouse_schema(name).fields]
+        )
+        return conform(rows, schema)
+
     # -- checks ----------------------------------------------------------------------
     def required_keys(self) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
         out = {}
@@ -405,6 +471,22 @@ class StarSchema:
         if bad is not None:
             raise UnresolvedKeyError(f"unresolved required dimension key in {bad}")
 
+    def checked_counts(self) -> DataFrame:
+        """``output_counts`` after the unresolved-key check, both from one job."""
+        checks = []
+        for i, (fact, (df, keys)) in enumerate(self.required_keys().items()):
+            missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+            checks.append(df.agg(F.count_if(missing).alias("rows")).select(
+                F.lit(f"_unresolved_{i}_{fact}").alias("table_name"), F.col("rows").cast("bigint")))
+        rows = reduce(DataFrame.unionByName, [self.output_counts(), *checks]).collect()
+        bad = sorted(r["table_name"] for r in rows if r["table_name"].startswith("_unresolved_") and r["rows"] > 0)
+        if bad:
+            fact = bad[0].split("_", 3)[3]
+            raise UnresolvedKeyError(f"unresolved required dimension key in {fact}")
+        counts = [(r["table_name"], r["rows"]) for r in rows if not r["table_name"].startswith("_unresolved_")]
+        spark = next(iter(self.sources.values())).sparkSession
+        return spark.createDataFrame(counts, "table_name string, rows bigint")
+
     def output_counts(self) -> DataFrame:
         """table_name and rows of the fifteen outputs, counted in one job."""
         frames = dict(self.tables)
@@ -422,18 +504,20 @@ def build_star_schema(sources: dict[str, DataFrame], stage=None) -> StarSchema:
 
 
 def load_star_schema(
-    spark: SparkSession, root: str, fmt: str = "parquet", staged: bool = True
+    spark: SparkSession, root: str, fmt: str = "parquet", staged: bool = False
 ) -> StarSchema:
+    """Plans over the sources under ``root``.  ``staged`` writes the keep-last stage of
+    each source once, which pays off when many outputs of the batch are computed."""
     stage = StageWriter(spark) if staged else None
     return build_star_schema(read_sources(spark, root, fmt), stage)
 
 
 def star_schema_transform(spark: SparkSession, root: str) -> DataFrame:
     """Build the star schema, fail on an unresolved required key, and count the fifteen
-    output tables."""
+    output tables.  Counts and key checks run in one job; fifteen counts reach the
+    driver."""
     star = load_star_schema(spark, root)
-    star.assert_keys_resolved()
-    return star.output_counts()
+    return star.checked_counts()
 
 
 def table_query(table: str):
