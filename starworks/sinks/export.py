@@ -2,8 +2,9 @@
 quality report as one JSON document.
 
 Every export replaces the earlier output of the same name and is read back to report
-what was written.  CSV keeps NULL as an empty field, writes decimals in plain notation
-and dates as yyyy-MM-dd; a table without rows still gets its header.
+what was written.  CSV keeps NULL as an empty field and empty text as "", keeps leading
+and trailing blanks, writes decimals in plain notation and dates as yyyy-MM-dd; a table
+without rows still gets its header.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 def _csv_writer(df: DataFrame):
     return (
         df.write.mode("overwrite").option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
     )
 
@@ -29,7 +31,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return (
+        spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path)
+    )
 
 
 def export_csv(
