@@ -361,6 +361,7 @@ class StarSchema:
         self._tables: dict[str, DataFrame] = {}
         self._flagged: dict[str, DataFrame] = {}
         self._rejected: dict[str, DataFrame] = {}
+        self._staged: set[str] = set()
 
     # -- building blocks -------------------------------------------------------------
     def _flag(self, fact: str) -> DataFrame:
@@ -388,7 +389,9 @@ class StarSchema:
         exports, checks and publishing that follow read them instead of recomputing the
         numbering and lookups for each action."""
         for name in TABLES:
-            self._wide[name] = self._stage(self.wide(name), f"wide_{name}")
+            if name not in self._staged:
+                self._wide[name] = self._stage(self.wide(name), f"wide_{name}")
+                self._staged.add(name)
             self._tables.pop(name, None)
         for fact in FACTS:
             self._rejected[fact] = self._stage(self.rejected(fact), f"{fact}_rejects")
@@ -401,6 +404,7 @@ class StarSchema:
             elif name in DIMENSION_SPECS:
                 spec = DIMENSION_SPECS[name]
                 built = self._stage(build_dimension(self.sources[spec.source], spec), name)
+                self._staged.add(name)
             else:
                 dims = {d: self.wide(d) for _c, d, _r in FACT_LOOKUPS[name]}
                 built = build_fact(self.accepted(name), name, dims)
