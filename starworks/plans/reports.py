@@ -71,6 +71,23 @@ def cost_measures_by(costs: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def peak_progress_by(progress: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Maximum actual progress per group (a maximum, not the latest report)."""
+    return progress.groupBy(*by).agg(F.max("actual_progress_pct").alias("latest_actual_progress"))
+
+
+def average_utilization_by(usage: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Arithmetic mean of daily utilization per group."""
+    return usage.groupBy(*by).agg(F.avg(F.col("utilization_pct").cast("double")).alias("average_utilization"))
+
+
+def reportable_incidents_by(incidents: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Incidents flagged reportable per group (0 where there are none)."""
+    return incidents.groupBy(*by).agg(
+        F.count_if(F.coalesce(F.col("reportable"), F.lit(False))).cast("bigint").alias("reportable_incidents")
+    )
+
+
 def cost_measures(star: StarSchema) -> DataFrame:
     """Cost measures per project and cost category (category text taken exactly)."""
     per_key = fact_rows(star, "fact_project_costs").groupBy("project_key", "cost_category").agg(
@@ -83,14 +100,10 @@ def cost_measures(star: StarSchema) -> DataFrame:
 
 def project_kpi_measures(star: StarSchema) -> DataFrame:
     """Per project: peak actual progress, mean utilization and reportable incidents."""
-    progress = fact_rows(star, "fact_project_progress").groupBy("project_key").agg(
-        F.max("actual_progress_pct").alias("latest_actual_progress")
-    )
-    usage = fact_rows(star, "fact_equipment_usage").groupBy("project_key").agg(
-        F.avg(F.col("utilization_pct").cast("double")).alias("average_utilization")
-    )
-    incidents = fact_rows(star, "fact_safety_incidents").groupBy("project_key").agg(
-        F.count_if(F.coalesce(F.col("reportable"), F.lit(False))).alias("_rep")
+    progress = peak_progress_by(fact_rows(star, "fact_project_progress"), ["project_key"])
+    usage = average_utilization_by(fact_rows(star, "fact_equipment_usage"), ["project_key"])
+    incidents = reportable_incidents_by(fact_rows(star, "fact_safety_incidents"), ["project_key"]).withColumnRenamed(
+        "reportable_incidents", "_rep"
     )
     return (
         _project_ids(star)

@@ -16,7 +16,7 @@ from starworks.operators.quality import QualityGateError
 from starworks.plans import pipeline, reports, upserts, views
 from starworks.plans.warehouse import load_star_schema
 from starworks.sinks.export import export_csv, read_csv
-from starworks.sinks.publish import PublishError, Warehouse, column_statistics, publish
+from starworks.sinks.publish import PublishError, Warehouse, bind_catalog, column_statistics, publish
 from starworks.sinks.runs import RunLog, credential_free
 from starworks.sources.raw import read_source
 
@@ -200,3 +200,24 @@ def test_plans_stay_on_the_jvm_without_cartesian_products(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_catalog_tables_follow_the_published_batch(spark):
+    star = load_star_schema(spark, write_sources(spark, base_rows()))
+    warehouse = Warehouse(spark, scratch())
+    first, _ = publish(warehouse, "one", star.tables)
+    location = scratch()
+    bind_catalog(spark, "construction_test", first, location)
+    bind_catalog(spark, "construction_test", first, location)
+    assert spark.table("construction_test.fact_project_costs").count() == 1
+    with pytest.raises(ValueError):
+        bind_catalog(spark, "bad name; drop", first)
+
+
+def test_measures_group_by_any_columns(spark, sf001):
+    star = load_star_schema(spark, sf001)
+    by_weather = reports.peak_progress_by(star.table("fact_project_progress"), ["weather"]).collect()
+    assert len(by_weather) == star.table("fact_project_progress").select("weather").distinct().count()
+    by_sev = {r["severity"]: r["reportable_incidents"]
+              for r in reports.reportable_incidents_by(star.table("fact_safety_incidents"), ["severity"]).collect()}
+    assert sum(by_sev.values()) == star.table("fact_safety_incidents").filter("reportable").count()
