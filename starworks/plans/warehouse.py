@@ -411,6 +411,22 @@ class StarSchema:
             self._wide[name] = built
         return self._wide[name]
 
+    def domain_rows(self, name: str) -> DataFrame:
+        """A table's values before narrowing, for checking them against their declared
+        types.  Staged tables are read as written; otherwise keys are left out (they have
+        no declared limit), so no numbering or lookup is computed."""
+        if name in self._staged or name == "dim_date":
+            return self.wide(name)
+        if name in DIMENSION_SPECS:
+            spec = DIMENSION_SPECS[name]
+            return current_dimension_rows(self.sources[spec.source], spec)
+        rows = self.accepted(name) if name in self._flagged else flag_source(
+            self.sources[FACT_SOURCES_BY_TABLE[name][0]], name).filter(~F.col(REJECT_FLAG))
+        keys = [FACT_ROW_KEYS[name]] + [DIMENSION_SPECS[d].surrogate_key for _c, d, _r in FACT_LOOKUPS[name]]
+        for k in keys:
+            rows = rows.withColumn(k, F.lit(None).cast("long"))
+        return rows.select(*_fact_measures(name)).drop(*keys)
+
     def table(self, name: str) -> DataFrame:
         """A warehouse table with its declared column types."""
         if name not in self._tables:

@@ -98,8 +98,9 @@ def foreign_key(star: StarSchema) -> DataFrame:
 
 def type_domain(star: StarSchema) -> DataFrame:
     """Checked on the values before they are narrowed to the declared types."""
-    wide = {t: star.wide(t) for t in TABLES}
-    return type_domain_violations(wide, DECLARED_TYPES)
+    rows = {t: star.domain_rows(t) for t in TABLES}
+    declared = {t: tuple(c for c in cols if c[0] in rows[t].columns) for t, cols in DECLARED_TYPES.items()}
+    return type_domain_violations(rows, declared)
 
 
 CONSTRAINTS = {
