@@ -221,3 +221,19 @@ def test_measures_group_by_any_columns(spark, sf001):
     by_sev = {r["severity"]: r["reportable_incidents"]
               for r in reports.reportable_incidents_by(star.table("fact_safety_incidents"), ["severity"]).collect()}
     assert sum(by_sev.values()) == star.table("fact_safety_incidents").filter("reportable").count()
+
+
+def test_upsert_resumes_after_the_last_applied_delivery(spark, sf001):
+    from pyspark.sql import functions as F
+
+    rows = read_source(spark, sf001, "projects")
+    days = sorted(r["d"] for r in rows.select(F.to_date("received_at").alias("d")).distinct().collect())
+    stopped = upserts.project_store(spark, scratch())
+    stopped.apply(rows.filter(F.to_date("received_at") <= days[len(days) // 2]))
+    applied = len(stopped.applied_days())
+    assert stopped.apply(rows) == len(days) - applied
+    fresh = upserts.project_store(spark, scratch())
+    fresh.apply(rows, deliveries_per_merge=1000)
+    a = sorted(map(tuple, upserts.current_projects(stopped).collect()), key=repr)
+    b = sorted(map(tuple, upserts.current_projects(fresh).collect()), key=repr)
+    assert a == b
