@@ -237,3 +237,18 @@ def test_upsert_resumes_after_the_last_applied_delivery(spark, sf001):
     a = sorted(map(tuple, upserts.current_projects(stopped).collect()), key=repr)
     b = sorted(map(tuple, upserts.current_projects(fresh).collect()), key=repr)
     assert a == b
+
+
+def test_csv_sources_build_the_same_star(spark, sf001):
+    from starworks.plans.warehouse import build_star_schema
+    from starworks.sinks.export import write_csv
+    from starworks.sources.raw import read_sources
+
+    parquet = read_sources(spark, sf001)
+    folder = scratch()
+    for name, df in parquet.items():
+        write_csv(df, f"{folder}/{name}.csv")
+    a, b = build_star_schema(parquet), build_star_schema(read_sources(spark, folder, "csv"))
+    for table in ("dim_project", "fact_project_costs", "fact_safety_incidents", "dim_date"):
+        assert sorted(map(tuple, a.table(table).collect()), key=repr) == sorted(
+            map(tuple, b.table(table).collect()), key=repr)
