@@ -10,15 +10,16 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import base_rows, write_sources
 from starworks.operators.quality import QualityGateError
 from starworks.plans import pipeline, reports, upserts, views
-from starworks.plans.warehouse import load_star_schema
-from starworks.sinks.export import export_csv, read_csv
+from starworks.plans.warehouse import build_star_schema, load_star_schema
+from starworks.sinks.export import export_csv, read_csv, write_csv
 from starworks.sinks.publish import PublishError, Warehouse, bind_catalog, column_statistics, publish
 from starworks.sinks.runs import RunLog, credential_free
-from starworks.sources.raw import read_source
+from starworks.sources.raw import read_source, read_sources
 
 
 def scratch() -> str:
@@ -224,8 +225,6 @@ def test_measures_group_by_any_columns(spark, sf001):
 
 
 def test_upsert_resumes_after_the_last_applied_delivery(spark, sf001):
-    from pyspark.sql import functions as F
-
     rows = read_source(spark, sf001, "projects")
     days = sorted(r["d"] for r in rows.select(F.to_date("received_at").alias("d")).distinct().collect())
     stopped = upserts.project_store(spark, scratch())
@@ -240,10 +239,6 @@ def test_upsert_resumes_after_the_last_applied_delivery(spark, sf001):
 
 
 def test_csv_sources_build_the_same_star(spark, sf001):
-    from starworks.plans.warehouse import build_star_schema
-    from starworks.sinks.export import write_csv
-    from starworks.sources.raw import read_sources
-
     parquet = read_sources(spark, sf001)
     folder = scratch()
     for name, df in parquet.items():
