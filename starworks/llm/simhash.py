@@ -11,8 +11,10 @@ further down, so a pair of nodes with too many is dropped with everything below
 
 The upper part of the index is cut into blocks of equal size, at quantiles of the Gray
 rank.  Only pairs of blocks that survive the same test meet in a task, which builds the
-lower part for its two blocks.  The more rows, the more bits a block fixes, so a block
-meets a number of partners that grows with the square of the logarithm of the row count.
+lower part for its two blocks.  A fingerprint is copied once for each partner of its block,
+so there are only as many blocks as keep all cores busy, or as memory asks for.  Many blocks
+fix many bits each, and the partners of a block then grow with the square of the logarithm
+of their number.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from starworks.llm.storage import store
 
 SEED = 42
 FANOUT = 8
+#: Smaller blocks would not be worth a task.
+LEAST_ROWS = 1024
 #: Node pairs expanded at once in a task; bounds memory, not what is searched.
 PAIRS_AT_ONCE = 1 << 14
 
@@ -122,13 +126,14 @@ def close_pairs(
 
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_bits: int = 2, block_rows: int = 32768
+    documents: DataFrame, shingle_words: int = 3, max_bits: int = 2, block_rows: int = 1 << 20
 ) -> DataFrame:
     """One row (doc_id, fingerprint, component_id) per row of ``documents`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id reachable over links between fingerprints that
     differ in at most ``max_bits`` bits.  NULL, empty and blank texts have fingerprint
-    zero and are linked like any other.  Rows that repeat a doc_id each get a row; a NULL
+    zero and are linked like any other.  A task holds at most twice ``block_rows``
+    fingerprints.  Rows that repeat a doc_id each get a row; a NULL
     doc_id names no group.  Other columns are ignored; an empty table gives an empty one.
     """
     prints = store(_fingerprints(documents, shingle_words), "fingerprints")
@@ -149,7 +154,9 @@ def near_duplicates(
 def _links(classes: DataFrame, max_bits: int, block_rows: int) -> DataFrame:
     """Links (src, dst) that connect the first documents of close fingerprints."""
     named = classes.filter("first IS NOT NULL")
-    blocks = math.ceil(named.count() / block_rows)
+    rows_found, cores = named.count(), classes.sparkSession.sparkContext.defaultParallelism
+    busy = math.ceil(2 * math.sqrt(cores))  # blocks with two meetings for each core
+    blocks = max(math.ceil(rows_found / block_rows), min(busy, math.ceil(rows_found / LEAST_ROWS)))
     cuts: list[int] = []
     if blocks > 1:
         shares = [k / blocks for k in range(1, blocks)]
