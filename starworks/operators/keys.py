@@ -1,14 +1,11 @@
 """Surrogate keys and key lookups.
 
 ``sequential_key`` numbers rows 1..N in a given order without moving all rows to one
-task.  The rows are range-partitioned on the order columns, sorted inside each
-partition, and tagged with their partition and their position in it.  A second branch of
-the same plan counts rows per partition; a running total over those counts (one row per
-partition, so its size is bounded by the partition count) is broadcast back as the
-offset of each partition.  Both branches read the same range exchange, which Spark reuses,
-so the tags and the counts agree.  The input must have a deterministic row order per
-partition for recomputation after a lost executor to give the same numbers; callers
-sort by a unique key first.
+task.  Every row belongs to a bucket that follows from its own values and whose order
+agrees with the row order: a stretch of lines of one source file, or all keys with the same
+beginning.  Rows are numbered inside their bucket, and a running total of the sizes of
+earlier buckets is added.  Nothing depends on how Spark places or samples rows, so any
+partitioning and any recomputation after a lost executor gives the same numbers.
 
 ``lookup_key`` is a left equi-join on the natural key.  Spark chooses the strategy from
 measured sizes: a dimension that is small at run time is broadcast, a large one is
@@ -24,34 +21,50 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE, _POS = "_slice", "_pos"
+#: Lines of one source file in a bucket.
+LINES_PER_BUCKET = 1_000_000
+#: Characters at the end of a natural key that may differ within a bucket.
+KEY_TAIL = 5
 
 
-def sequential_key(
-    df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None
-) -> DataFrame:
-    """Add ``name`` numbering the rows 1..N in ``order`` (which must be a total order)."""
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    tagged = (
-        ranged.sortWithinPartitions(*order)
-        .withColumn(_SLICE, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
-    )
-    counts = tagged.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _SLICE, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+def sequential_key(df: DataFrame, bucket: Sequence[Column], order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name`` numbering the rows 1..N in ``order``, which must be a total order.
+
+    ``bucket`` columns sort like ``order``, NULL last, and have few enough distinct values
+    for one task to add up their sizes.
+    """
+    marks = [f"_bucket_{k}" for k in range(len(bucket))]
+    marked = df.withColumns(dict(zip(marks, bucket)))
+    before = Window.orderBy(*[F.col(m).asc_nulls_last() for m in marks]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        marked.groupBy(*marks)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select(
+            *[F.col(m).alias(f"{m}_of") for m in marks],
+            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        )
     )
-    local = F.col(_POS) - F.shiftleft(F.col(_SLICE).cast("long"), 33)
-    numbered = tagged.join(F.broadcast(offsets), _SLICE).withColumn(
-        name, F.col("_offset") + local + F.lit(1)
+    same = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(f"{m}_of")) for m in marks])
+    place = F.row_number().over(Window.partitionBy(*marks).orderBy(*order))
+    return (
+        marked.withColumn("_place", place)
+        .join(offsets, same)
+        .withColumn(name, F.col("_offset") + F.col("_place"))
+        .drop("_place", "_offset", *marks, *[f"{m}_of" for m in marks])
     )
-    return numbered.drop(_SLICE, _POS, "_offset")
 
 
-def natural_key_order(key: str) -> list[Column]:
-    """Ascending code-point order of the key text, NULL last."""
-    return [F.col(key).asc_nulls_last()]
+def number_by_source(df: DataFrame, name: str) -> DataFrame:
+    """Number rows by (``src_file``, ``src_line``)."""
+    bucket = [F.col("src_file"), F.floor(F.col("src_line") / LINES_PER_BUCKET)]
+    return sequential_key(df, bucket, [F.col("src_file").asc(), F.col("src_line").asc()], name)
+
+
+def number_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Number rows by the text of a unique key, in code-point order, NULL last."""
+    longest = df.agg(F.coalesce(F.max(F.length(key)), F.lit(0))).scalar()
+    beginning = F.substr(F.col(key), F.lit(1), F.greatest(longest - KEY_TAIL, F.lit(0)))
+    return sequential_key(df, [beginning], [F.col(key).asc_nulls_last()], name)
 
 
 def lookup_key(

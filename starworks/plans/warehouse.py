@@ -32,14 +32,13 @@ from starworks.operators.keys import (
     UnresolvedKeyError,
     first_unresolved,
     lookup_key,
-    natural_key_order,
-    sequential_key,
+    number_by_key,
+    number_by_source,
 )
 from starworks.session import scratch_folder
 from starworks.sources.raw import read_sources
 from starworks.sources.schemas import (
     FACTS,
-    SOURCE_ORDER,
     SOURCE_SCHEMAS,
     TABLES,
     warehouse_schema,
@@ -210,8 +209,8 @@ def current_dimension_rows(source: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def build_dimension(source: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Current rows of a master source with gapless surrogate keys (wide values)."""
-    current = current_dimension_rows(source, spec).sortWithinPartitions(spec.natural_key)
-    keyed = sequential_key(current, natural_key_order(spec.natural_key), spec.surrogate_key)
+    current = current_dimension_rows(source, spec)
+    keyed = number_by_key(current, spec.natural_key, spec.surrogate_key)
     return keyed.select(F.col(spec.surrogate_key).cast("int").alias(spec.surrogate_key), *spec.columns)
 
 
@@ -311,7 +310,7 @@ def analysis_fact_rows(accepted: DataFrame, fact: str) -> DataFrame:
 
 def number_in_source_order(accepted: DataFrame, fact: str) -> DataFrame:
     key = FACT_ROW_KEYS[fact]
-    return sequential_key(accepted, [F.col(c).asc() for c in SOURCE_ORDER], key)
+    return number_by_source(accepted, key)
 
 
 def build_fact(accepted: DataFrame, fact: str, dims: dict[str, DataFrame]) -> DataFrame:
