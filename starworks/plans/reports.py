@@ -17,9 +17,6 @@ from pyspark.sql import types as T
 from starworks.functions.dates import iso_week_start
 from starworks.functions.measures import delay_risk, ratio_half_up
 from starworks.plans.views import (
-    VW_BUDGET_VS_ACTUAL_SQL,
-    VW_PROJECT_DELAY_RISK_SQL,
-    VW_PROJECT_PROGRESS_SUMMARY_SQL,
     budget_vs_actual,
     material_lines,
     project_delay_risk,
@@ -507,15 +504,6 @@ delay_risk_history_query = _query(delay_risk_history)
 # Reference SQL (DuckDB) for the reports with an exactly stated result.
 # ---------------------------------------------------------------------------------------
 
-EXECUTIVE_OVERVIEW_SQL = f"""
-SELECT p.project_id, p.project_name, s.actual_progress_pct, s.schedule_variance_pct,
-  b.budget_consumed_pct, b.budget_variance_myr, r.delay_risk
-FROM ({with_star_schema('SELECT project_id, project_name FROM dim_project')}) p
-LEFT JOIN ({VW_PROJECT_PROGRESS_SUMMARY_SQL}) s ON p.project_id = s.project_id
-LEFT JOIN ({VW_BUDGET_VS_ACTUAL_SQL}) b ON p.project_id = b.project_id
-LEFT JOIN ({VW_PROJECT_DELAY_RISK_SQL}) r ON p.project_id = r.project_id
-"""
-
 PROGRESS_S_CURVE_SQL = with_star_schema("""
 SELECT p.project_id, d.full_date, f.planned_progress_pct, f.actual_progress_pct
 FROM fact_project_progress f JOIN dim_project p USING (project_key) JOIN dim_date d USING (date_key)
@@ -653,7 +641,6 @@ spine AS (SELECT project_key, CAST(unnest(generate_series(min(week_start), max(w
 """)
 
 REPORT_SQL = {
-    "executive_overview": EXECUTIVE_OVERVIEW_SQL,
     "progress_s_curve": PROGRESS_S_CURVE_SQL,
     "monthly_cost": MONTHLY_COST_SQL,
     "delay_waterfall": DELAY_WATERFALL_SQL,

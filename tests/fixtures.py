@@ -1,69 +1,46 @@
-"""Small hand-built source tables.
+"""One working day on a made-up building site, as source tables.
 
-``base_rows()`` holds one valid row per source, every key resolving and every fact dated
-2025-01-02; tests change copies of it.  All names and figures are made up for the tests.
+``working_day()`` has one valid row in each source, and every reference in it resolves.
+Tests change or repeat rows of it.
 """
 
 from __future__ import annotations
 
-import copy
 import datetime as dt
 import os
 import tempfile
 
 from starworks.sources.schemas import SOURCE_SCHEMAS
 
-RECEIVED = dt.datetime(2025, 1, 3, 8, 0, tzinfo=dt.timezone.utc)
+#: Business values of each source's row, in the order of its declared columns.
+FOOTBRIDGE = {
+    "projects": ("PRJ-A", "Harbour Footbridge", "Infrastructure", "At Risk", "2024-03-11", "2025-11-28", 480_000.0, "Port Office"),
+    "sites": ("ST-4", "PRJ-A", "North Abutment", "Kuching", "Sarawak", 1.5533, 110.3592, 0.75),
+    "contractors": ("CT-7", "Tidewater Piling", "Marine Works", "G5", 71.0),
+    "workers": ("WK-31", "Nadia", "CT-7", "Rigger", "Semi-skilled", "Contract"),
+    "equipment": ("EQ-9", "Barge Crane", "Crane", "Hoistwell", "BC-40", "Leased", "In Use", 212.5),
+    "materials": ("MT-2", "Sheet Pile", "Steel", "piece", 530.0, "Delta Steel"),
+    "daily_progress": ("RP-1", "PRJ-A", "2025-04-16", 42.5, 39.0, 6.0, 17, "Windy", 4.25),
+    "project_costs": ("CL-1", "PRJ-A", "CT-7", "MT-2", "2025-04-16", "Material", 7_250.0, 6_800.4, 12.5),
+    "equipment_usage": ("US-1", "PRJ-A", "EQ-9", "2025-04-16", 5.5, 1.5, 8.0, 33.3, 45.9),
+    "safety_incidents": ("IN-1", "PRJ-A", "ST-4", "CT-7", "WK-31", "2025-04-16", "Falling Object", "Moderate", 2, 310.0, True),
+}
 
 
-def _landing(name: str, line: int = 1, file: str | None = None) -> dict:
-    return {"src_file": file or f"{name}/2025-01-03/p000.csv", "src_line": line, "received_at": RECEIVED}
+def _landed(source: str, values: tuple, line: int) -> dict:
+    at = dt.datetime(2025, 4, 17, 5, 30, tzinfo=dt.timezone.utc)
+    return dict(zip(SOURCE_SCHEMAS[source].fieldNames(), (*values, f"{source}-20250417.csv", line, at)))
 
 
-def base_rows() -> dict[str, list[dict]]:
-    rows = {
-        "projects": [dict(project_id="P1", project_name="Riverside Tower", project_type="Commercial",
-                          status="In Progress", start_date="2024-06-01", planned_end_date="2026-06-01",
-                          budget_myr=1_000_000.0, client_name="Client A")],
-        "sites": [dict(site_id="S1", project_id="P1", site_name="Main Site", city="Ipoh", state="Perak",
-                       latitude=4.5975, longitude=101.0901, site_area_hectares=2.5)],
-        "contractors": [dict(contractor_id="C1", contractor_name="Builder One", specialization="Civil",
-                             cidb_grade="G7", safety_rating=88.5)],
-        "workers": [dict(worker_id="W1", worker_name="Worker One", contractor_id="C1", trade="Carpenter",
-                         skill_level="Skilled", employment_type="Permanent")],
-        "equipment": [dict(equipment_id="E1", equipment_name="Excavator 1", equipment_type="Excavator",
-                           manufacturer="Maker", model="X1", ownership_type="Owned", status="Active",
-                           hourly_rate_myr=150.0)],
-        "materials": [dict(material_id="M1", material_name="Cement", category="Concrete", unit="bag",
-                           unit_cost_myr=350.0, supplier_name="Supplier A")],
-        "daily_progress": [dict(report_id="R1", project_id="P1", report_date="2025-01-02",
-                                planned_progress_pct=10.0, actual_progress_pct=8.0, work_completed_qty=5.0,
-                                workers_on_site=50, weather="Sunny", delay_hours=1.0)],
-        "project_costs": [dict(cost_id="K1", project_id="P1", contractor_id="C1", material_id="M1",
-                               cost_date="2025-01-02", cost_category="Material", planned_cost_myr=1000.0,
-                               actual_cost_myr=1100.0, quantity=3.0)],
-        "equipment_usage": [dict(usage_id="U1", project_id="P1", equipment_id="E1", usage_date="2025-01-02",
-                                 operating_hours=8.0, idle_hours=2.0, available_hours=10.0,
-                                 fuel_consumed_litres=60.0, maintenance_cost_myr=0.0)],
-        "safety_incidents": [dict(incident_id="I1", project_id="P1", site_id="S1", contractor_id="C1",
-                                  worker_id="W1", incident_date="2025-01-02", incident_type="Slip",
-                                  severity="Near Miss", lost_time_days=0, medical_cost_myr=0.0,
-                                  reportable=False)],
-    }
-    for name, rs in rows.items():
-        for i, r in enumerate(rs, start=1):
-            r.update(_landing(name, i))
-    return rows
+def working_day() -> dict[str, list[dict]]:
+    return {source: [_landed(source, values, 1)] for source, values in FOOTBRIDGE.items()}
 
 
-def add(rows: dict, source: str, line: int | None = None, file: str | None = None, **changes) -> dict:
-    """Append a copy of the source's first row with ``changes``, at a later position."""
-    new = copy.deepcopy(rows[source][0])
-    new.update(changes)
-    position = line or (max(r["src_line"] for r in rows[source]) + 1)
-    new.update(_landing(source, position, file or rows[source][0]["src_file"]))
-    rows[source].append(new)
-    return new
+def land(rows: dict, source: str, **changes) -> dict:
+    """Append the source's first row with ``changes``, one line after the last."""
+    row = rows[source][0] | {"src_line": 1 + max(r["src_line"] for r in rows[source])} | changes
+    rows[source].append(row)
+    return row
 
 
 def write_sources(spark, rows: dict[str, list[dict]], folder: str | None = None) -> str:

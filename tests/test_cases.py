@@ -7,12 +7,12 @@ from decimal import Decimal
 
 import pytest
 
-from fixtures import add, base_rows, write_sources
+from fixtures import land, working_day, write_sources
 from starworks.operators.keys import UnresolvedKeyError
 from starworks.operators.quality import QualityGateError, enforce
 from starworks.plans import reports, views
 from starworks.plans.quality_rules import QualitySettings, batch_accounting, evaluate_rules
-from starworks.plans.warehouse import load_star_schema
+from starworks.plans.warehouse import FACT_ROW_KEYS, load_star_schema
 from starworks.sources.raw import MissingSourceError, read_sources
 
 
@@ -24,89 +24,74 @@ def collect(df):
     return [r.asDict() for r in df.collect()]
 
 
-def test_base_fixture_measures(spark):
-    star = star_of(spark, base_rows())
-    progress = collect(star.table("fact_project_progress"))
-    assert progress[0]["schedule_variance_pct"] == Decimal("-2.00")
-    assert progress[0]["completion_ratio"] == Decimal("0.0800")
-    assert collect(star.table("fact_project_costs"))[0]["budget_variance_myr"] == Decimal("-100.00")
-    assert collect(star.table("fact_equipment_usage"))[0]["utilization_pct"] == Decimal("80.00")
-    acct = collect(batch_accounting(star))[0]
-    assert acct["reject_ratio"] == 0.0 and acct["input_rows"] == 10
-
-
-def test_base_fixture_report_passes(spark):
-    rules = collect(evaluate_rules(star_of(spark, base_rows())))
-    assert len(rules) == 6 and all(r["passed"] for r in rules)
-
-
-def test_base_fixture_views(spark):
-    star = star_of(spark, base_rows())
-    assert collect(views.project_progress_summary(star))[0]["schedule_variance_pct"] == Decimal("-2.00")
-    assert collect(views.budget_vs_actual(star))[0]["budget_consumed_pct"] == Decimal("0.11")
-    assert collect(views.equipment_utilization(star))[0]["avg_utilization_pct"] == Decimal("80.00")
-    assert collect(views.material_consumption(star))[0]["realized_unit_cost_myr"] == Decimal("366.67")
-    safety = collect(views.safety_incident_summary(star))[0]
-    assert safety["incident_count"] == 1 and safety["reportable_incidents"] == 0
-    assert collect(views.project_delay_risk(star))[0]["delay_risk"] == "Low"
-
-
-def test_repeated_progress_row_counts_once(spark):
-    rows = base_rows()
-    add(rows, "daily_progress", line=1)  # the same file landed twice
-    assert star_of(spark, rows).table("fact_project_progress").count() == 1
-
-
-@pytest.mark.parametrize(
-    "source,fact,change",
-    [
-        ("daily_progress", "fact_project_progress", {"actual_progress_pct": 101.0}),
-        ("project_costs", "fact_project_costs", {"actual_cost_myr": -1.0}),
-        ("equipment_usage", "fact_equipment_usage", {"operating_hours": 25.0}),
-        ("safety_incidents", "fact_safety_incidents", {"lost_time_days": -1}),
-    ],
-)
-def test_invalid_row_is_quarantined(spark, source, fact, change):
-    rows = base_rows()
-    rows[source][0].update(change)
+FIGURES = [
+    ("fact_project_progress", "schedule_variance_pct", "-3.50"),
+    ("fact_project_progress", "completion_ratio", "0.3900"),
+    ("fact_project_costs", "budget_variance_myr", "449.60"),
+    ("fact_equipment_usage", "utilization_pct", "68.75"),
+]
+VIEW_FIGURES = [
+    (views.project_progress_summary, "total_delay_hours", Decimal("4.25")),
+    (views.budget_vs_actual, "budget_consumed_pct", Decimal("1.42")),
+    (views.equipment_utilization, "total_idle_hours", Decimal("1.50")),
+    (views.material_consumption, "realized_unit_cost_myr", Decimal("544.03")),
+    (views.safety_incident_summary, "reportable_incidents", 1),
+    (views.project_delay_risk, "delay_risk", "Low"),
+]
+
+
+def test_figures_of_a_working_day(spark):
+    star = star_of(spark, working_day())
+    assert [(t, c, str(star.table(t).first()[c])) for t, c, _ in FIGURES] == FIGURES
+    assert [(v, c, v(star).first()[c]) for v, c, _ in VIEW_FIGURES] == VIEW_FIGURES
+
+
+def test_a_day_that_lands_again_changes_nothing(spark):
+    rows = working_day()
+    for source in rows:
+        rows[source] *= 3
+    counts = {r["table_name"]: r["rows"] for r in star_of(spark, rows).checked_counts().collect()}
+    assert {n for t, n in counts.items() if t.endswith("_rejects")} == {0}
+    assert {n for t, n in counts.items() if not t.endswith("_rejects")} == {1}
+
+
+def test_each_fact_keeps_its_invalid_rows_apart_with_a_reason(spark):
+    rows = working_day()
+    land(rows, "daily_progress", report_date="2025-04-18", planned_progress_pct=-0.5)
+    land(rows, "project_costs", cost_id="CL-2", planned_cost_myr=-12.0)
+    land(rows, "equipment_usage", usage_id="US-2", idle_hours=-0.25)
+    land(rows, "safety_incidents", incident_id="IN-2", medical_cost_myr=-0.01)
     star = star_of(spark, rows)
-    assert star.table(fact).count() == 0
-    assert star.rejected(fact).count() == 1
+    for fact in FACT_ROW_KEYS:
+        rejected = collect(star.rejected(fact))
+        assert star.table(fact).count() == 1 and len(rejected) == 1 and rejected[0]["reject_reason"], fact
+    accounting = collect(batch_accounting(star))[0]
+    assert (accounting["input_rows"], accounting["accepted_rows"], accounting["rejected_rows"]) == (14, 10, 4)
 
 
-def test_threshold_failure_names_rule(spark):
-    rows = base_rows()
-    rows["daily_progress"][0]["actual_progress_pct"] = 120.0
-    report = evaluate_rules(star_of(spark, rows), QualitySettings(reject_threshold=0.01))
+def test_the_gate_names_every_failed_rule(spark):
+    report = evaluate_rules(star_of(spark, working_day()), QualitySettings(reject_threshold=0.0))
     with pytest.raises(QualityGateError, match="reject_ratio_below_threshold"):
         enforce(report)
 
 
-def test_unknown_equipment_fails_transform(spark):
-    rows = base_rows()
-    rows["equipment_usage"][0]["equipment_id"] = "E404"
-    with pytest.raises(UnresolvedKeyError, match="fact_equipment_usage"):
-        star_of(spark, rows).checked_counts()
-
-
-def test_null_worker_fails_and_unknown_material_is_null(spark):
-    rows = base_rows()
-    rows["project_costs"][0]["material_id"] = "M404"
-    star = star_of(spark, rows)
-    assert collect(star.table("fact_project_costs"))[0]["material_key"] is None
-    rows["safety_incidents"][0]["worker_id"] = None
-    with pytest.raises(UnresolvedKeyError, match="fact_safety_incidents"):
+def test_only_a_material_may_be_missing_from_its_dimension(spark):
+    rows = working_day()
+    rows["project_costs"][0]["material_id"] = "MT-unlisted"
+    assert star_of(spark, rows).table("fact_project_costs").first()["material_key"] is None
+    rows["project_costs"][0]["contractor_id"] = "CT-unlisted"
+    with pytest.raises(UnresolvedKeyError, match="fact_project_costs"):
         star_of(spark, rows).checked_counts()
 
 
 def test_last_version_decides(spark):
-    rows = base_rows()
-    add(rows, "project_costs", actual_cost_myr=-5.0)  # a later, invalid correction
+    rows = working_day()
+    land(rows, "project_costs", actual_cost_myr=-5.0)  # a later, invalid correction
     star = star_of(spark, rows)
     assert star.table("fact_project_costs").count() == 0 and star.rejected("fact_project_costs").count() == 1
-    rows = base_rows()
+    rows = working_day()
     rows["project_costs"][0]["actual_cost_myr"] = -5.0
-    add(rows, "project_costs", actual_cost_myr=900.0)  # a later, valid correction
+    land(rows, "project_costs", actual_cost_myr=900.0)  # a later, valid correction
     star = star_of(spark, rows)
     assert star.table("fact_project_costs").count() == 1 and star.rejected("fact_project_costs").count() == 0
     acct = collect(batch_accounting(star))[0]
@@ -114,18 +99,18 @@ def test_last_version_decides(spark):
 
 
 def test_two_bad_dates_of_one_project_give_one_reject(spark):
-    rows = base_rows()
+    rows = working_day()
     rows["daily_progress"][0]["report_date"] = "02/01/2025"
-    add(rows, "daily_progress", report_date="2025-02-30")
+    land(rows, "daily_progress", report_date="2025-02-30")
     star = star_of(spark, rows)
     assert star.rejected("fact_project_progress").count() == 1
 
 
 def test_progress_bounds(spark):
-    rows = base_rows()
+    rows = working_day()
     rows["daily_progress"] = []
     for i, value in enumerate([0.0, 100.0, 100.004, None], start=1):
-        base = base_rows()["daily_progress"][0]
+        base = working_day()["daily_progress"][0]
         base.update(report_date=f"2025-01-0{i}", actual_progress_pct=value, src_line=i)
         rows["daily_progress"].append(base)
     star = star_of(spark, rows)
@@ -139,35 +124,35 @@ def test_progress_bounds(spark):
     [(8.0, 0.0, "0.00"), (8.0, None, "0.00"), (12.0, 8.0, "100.00"), (1.0, 32.0, "3.12")],
 )
 def test_utilization_edges(spark, operating, available, expected):
-    rows = base_rows()
+    rows = working_day()
     rows["equipment_usage"][0].update(operating_hours=operating, available_hours=available)
     got = collect(star_of(spark, rows).table("fact_equipment_usage"))[0]["utilization_pct"]
     assert got == Decimal(expected)
 
 
 def test_calendar_and_dates_of_rejected_rows(spark):
-    rows = base_rows()
-    add(rows, "project_costs", cost_id="K2", cost_date="2025-12-29", actual_cost_myr=-1.0)
+    rows = working_day()
+    land(rows, "project_costs", cost_id="K2", cost_date="2025-12-29", actual_cost_myr=-1.0)
     star = star_of(spark, rows)
     cal = {r["date_key"]: r for r in collect(star.table("dim_date"))}
     d = cal[20251229]
     assert (d["year"], d["week_of_year"], d["month_name"], d["day_of_week"], d["is_weekend"]) == (
         2025, 1, "December", "Monday", False)
-    assert cal[20250102]["full_date"] == dt.date(2025, 1, 2)
+    assert cal[20250416]["full_date"] == dt.date(2025, 4, 16)
 
 
 def test_surrogate_keys_follow_text_order(spark):
-    rows = base_rows()
-    add(rows, "projects", project_id="P2")
-    add(rows, "projects", project_id="P10")
+    rows = working_day()
+    land(rows, "projects", project_id="PRJ-A2")
+    land(rows, "projects", project_id="PRJ-A10")
     keys = {r["project_id"]: r["project_key"] for r in collect(star_of(spark, rows).table("dim_project"))}
-    assert keys == {"P1": 1, "P10": 2, "P2": 3}
+    assert keys == {"PRJ-A": 1, "PRJ-A10": 2, "PRJ-A2": 3}
 
 
 def test_peak_versus_latest_progress(spark):
-    rows = base_rows()
+    rows = working_day()
     rows["daily_progress"][0].update(actual_progress_pct=50.0, planned_progress_pct=50.0)
-    add(rows, "daily_progress", report_date="2025-01-03", actual_progress_pct=40.0, planned_progress_pct=50.0)
+    land(rows, "daily_progress", report_date="2025-04-17", actual_progress_pct=40.0, planned_progress_pct=50.0)
     star = star_of(spark, rows)
     assert collect(views.project_progress_summary(star))[0]["actual_progress_pct"] == Decimal("50.00")
     assert collect(views.project_delay_risk(star))[0]["actual_progress_pct"] == Decimal("40.00")
@@ -175,17 +160,17 @@ def test_peak_versus_latest_progress(spark):
 
 @pytest.mark.parametrize(
     "planned,delay,risk",
-    [(18.0, 0.0, "High"), (13.0, 0.0, "Medium"), (12.99, 0.0, "Low"),
-     (8.0, 500.0, "High"), (8.0, 250.0, "Medium"), (8.0, 249.99, "Low")],
+    [(49.0, 0.0, "High"), (44.0, 0.0, "Medium"), (43.99, 0.0, "Low"),
+     (39.0, 500.0, "High"), (39.0, 250.0, "Medium"), (39.0, 249.99, "Low")],
 )
 def test_delay_risk_thresholds(spark, planned, delay, risk):
-    rows = base_rows()
+    rows = working_day()
     rows["daily_progress"][0].update(planned_progress_pct=planned, delay_hours=delay)
     assert collect(views.project_delay_risk(star_of(spark, rows)))[0]["delay_risk"] == risk
 
 
 def test_zero_budget_and_zero_quantity_give_null(spark):
-    rows = base_rows()
+    rows = working_day()
     rows["projects"][0]["budget_myr"] = 0.0
     rows["project_costs"][0]["quantity"] = 0.0
     star = star_of(spark, rows)
@@ -194,25 +179,25 @@ def test_zero_budget_and_zero_quantity_give_null(spark):
 
 
 def test_projects_sharing_a_name_merge_by_name_only(spark):
-    rows = base_rows()
-    add(rows, "projects", project_id="P2")
+    rows = working_day()
+    land(rows, "projects", project_id="P2")
     for src in ("daily_progress", "equipment_usage", "safety_incidents"):
-        add(rows, src, project_id="P2", **({"usage_id": "U2"} if src == "equipment_usage" else {}),
+        land(rows, src, project_id="P2", **({"usage_id": "U2"} if src == "equipment_usage" else {}),
             **({"incident_id": "I2"} if src == "safety_incidents" else {}))
-    add(rows, "project_costs", cost_id="K2", project_id="P2")
+    land(rows, "project_costs", cost_id="K2", project_id="P2")
     star = star_of(spark, rows)
     assert views.project_progress_summary(star).count() == 2
     assert views.budget_vs_actual(star).count() == 2
     assert views.project_delay_risk(star).count() == 2
-    assert collect(views.equipment_utilization(star))[0]["total_operating_hours"] == Decimal("16.00")
+    assert collect(views.equipment_utilization(star))[0]["total_operating_hours"] == Decimal("11.00")
     assert collect(views.safety_incident_summary(star))[0]["incident_count"] == 2
-    assert collect(views.material_consumption(star))[0]["quantity_consumed"] == Decimal("6.00")
+    assert collect(views.material_consumption(star))[0]["quantity_consumed"] == Decimal("25.00")
 
 
 def test_one_reject_in_twenty_rows_fails_the_gate(spark):
-    rows = base_rows()
+    rows = working_day()
     for i in range(2, 12):
-        add(rows, "workers", worker_id=f"W{i}")
+        land(rows, "workers", worker_id=f"W{i}")
     rows["project_costs"][0]["actual_cost_myr"] = -1.0
     star = star_of(spark, rows)
     acct = collect(batch_accounting(star))[0]
@@ -222,7 +207,7 @@ def test_one_reject_in_twenty_rows_fails_the_gate(spark):
 
 
 def test_zero_threshold_always_fails(spark):
-    rules = {r["rule"]: r for r in collect(evaluate_rules(star_of(spark, base_rows()), QualitySettings(reject_threshold=0.0)))}
+    rules = {r["rule"]: r for r in collect(evaluate_rules(star_of(spark, working_day()), QualitySettings(reject_threshold=0.0)))}
     assert rules["reject_ratio_below_threshold"]["passed"] is False
 
 
@@ -237,7 +222,7 @@ class _Tables:
 
 
 def test_rules_count_cells_and_surplus_rows(spark):
-    star = star_of(spark, base_rows())
+    star = star_of(spark, working_day())
     tables = dict(star.tables)
     bad = tables["fact_project_progress"].selectExpr(
         "progress_key", "project_key", "date_key", "cast(120 as decimal(6,2)) as planned_progress_pct",

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import base_rows, write_sources
+from fixtures import working_day, write_sources
 from starworks.operators.quality import QualityGateError
 from starworks.plans import pipeline, reports, upserts, views
 from starworks.plans.warehouse import build_star_schema, load_star_schema
@@ -82,7 +82,7 @@ def test_csv_export_round_trip(spark, sf001):
 
 
 def test_empty_quarantine_exports_header(spark):
-    star = load_star_schema(spark, write_sources(spark, base_rows()))
+    star = load_star_schema(spark, write_sources(spark, working_day()))
     folder = scratch()
     counts = {r["fact"]: r["rows"] for r in export_csv(spark, star.quarantine(), folder, label="fact").collect()}
     assert set(counts.values()) == {0}
@@ -92,7 +92,7 @@ def test_empty_quarantine_exports_header(spark):
 
 
 def test_publish_is_all_or_nothing(spark):
-    star = load_star_schema(spark, write_sources(spark, base_rows()))
+    star = load_star_schema(spark, write_sources(spark, working_day()))
     warehouse = Warehouse(spark, scratch())
     publish(warehouse, "first", star.tables)
     assert warehouse.current_batch_id() == "first"
@@ -113,7 +113,7 @@ def test_publish_is_all_or_nothing(spark):
 
 
 def test_full_run_and_failed_run_history(spark):
-    sources = write_sources(spark, base_rows())
+    sources = write_sources(spark, working_day())
     paths = pipeline.RunPaths(scratch(), scratch())
     result = pipeline.run_pipeline(spark, sources, paths)
     assert result.status == "SUCCESS"
@@ -145,7 +145,7 @@ def test_run_log_folds_and_cuts_errors(spark):
 
 
 def test_views_bind_to_published_batch(spark):
-    star = load_star_schema(spark, write_sources(spark, base_rows()))
+    star = load_star_schema(spark, write_sources(spark, working_day()))
     batch, _rec = publish(Warehouse(spark, scratch()), "b1", star.tables)
     counts = {r["view_name"]: r["rows"] for r in pipeline.register_views(spark, batch).collect()}
     assert counts == {name: 1 for name in views.VIEWS}
@@ -204,7 +204,7 @@ def test_plans_stay_on_the_jvm_without_cartesian_products(spark, sf001):
 
 
 def test_catalog_tables_follow_the_published_batch(spark):
-    star = load_star_schema(spark, write_sources(spark, base_rows()))
+    star = load_star_schema(spark, write_sources(spark, working_day()))
     warehouse = Warehouse(spark, scratch())
     first, _ = publish(warehouse, "one", star.tables)
     location = scratch()

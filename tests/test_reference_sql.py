@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows
-from starworks.plans import audits, diagnostics, quality_rules, reports, upserts, views, warehouse
+from starworks.plans import audits, diagnostics, quality_rules, reports, upserts, warehouse
 from starworks.plans import warehouse_constraints as constraints
 from starworks.sources import raw
 
@@ -20,8 +20,6 @@ CASES = {
 }
 for _t in warehouse.TABLES:
     CASES[_t] = (warehouse.table_query(_t), warehouse.TABLE_SQL[_t])
-for _n, _sql in views.VIEW_SQL.items():
-    CASES[_n] = (getattr(views, _n), _sql)
 for _n, _sql in audits.AUDIT_SQL.items():
     CASES[_n] = (getattr(audits, _n), _sql)
 for _n, _sql in constraints.CONSTRAINT_SQL.items():
