@@ -39,6 +39,8 @@ BLOCK_PASSAGES = 224
 RANK = 256
 #: Words in a larger share of passages carry no topic, unless they are among an item's rarest.
 MAX_SHARE = 0.002
+#: Words in no more passages than this always do.
+FEW_PASSAGES = 20
 RAREST = 5
 MIN_COSINE = 0.6
 #: Dimensions that are summed side by side in one row.
@@ -220,7 +222,7 @@ def _fit_space(places: DataFrame, items: list[_Item], counts: np.ndarray, passag
     rare = np.zeros(len(counts), bool)
     for item in items:
         own = np.unique(item.words)
-        rare[own] = counts[own] <= MAX_SHARE * passages
+        rare[own] = counts[own] <= max(FEW_PASSAGES, MAX_SHARE * passages)
         rare[own[np.argsort(counts[own], kind="stable")[:RAREST]]] = True
     chosen = np.flatnonzero(rare)
     terms = np.full(len(counts), -1)

@@ -31,7 +31,8 @@ def _lines(text: Column) -> Column:
 def _hashed(documents: DataFrame) -> DataFrame:
     """(doc_id, site, at, h1, h2) for each line with other than white space."""
     return (
-        documents.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), F.posexplode(_lines(F.col("text"))).alias("at", "line"))
+        documents.filter("doc_id IS NOT NULL")
+        .select("doc_id", F.coalesce("source", F.lit("")).alias("site"), F.posexplode(_lines(F.col("text"))).alias("at", "line"))
         .withColumn("line", F.trim("line"))
         .filter("line <> ''")
         .select("doc_id", "site", "at", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))
@@ -71,7 +72,8 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 5) -> DataFrame:
 
     Lines compare without white space at their ends; blank lines stay.  Rows with a NULL
     source form one site.  A text that consists of such lines only becomes empty; a NULL
-    text stays NULL.  Documents with a NULL doc_id stay as they are, and rows that repeat a
+    text stays NULL.  Documents with a NULL doc_id stay as they are and
+    count for no site, and rows that repeat a
     doc_id are treated alike.  All other columns are kept.
     """
     shared = store(boilerplate(documents, min_sites), "shared-lines")
