@@ -133,9 +133,9 @@ def type_domain_violations(
     return _union(parts).filter(F.col("violations") > 0)
 
 
-def raise_on_rows(df: DataFrame, what: str, limit: int = 100) -> None:
-    """Raise ``ConstraintViolation`` listing the (bounded) violation rows, if any."""
-    rows = df.limit(limit).collect()
+def raise_on_rows(df: DataFrame, what: str) -> None:
+    """Raise ``ConstraintViolation`` listing all violation rows: at most one per column or key."""
+    rows = df.collect()
     if rows:
         listed = "; ".join(", ".join(str(v) for v in r) for r in rows)
         raise ConstraintViolation(f"{what} violated: {listed}")

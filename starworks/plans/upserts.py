@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,7 +72,9 @@ class KeepLastStore:
     def _log(self) -> list:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").collect()
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def applied_days(self) -> set[dt.date]:
