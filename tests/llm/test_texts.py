@@ -16,8 +16,8 @@ from starworks.llm import bpe, decontaminate, html_text, language, lines, secret
 SYLLABLES = {"xa": ["ka", "ro", "mi", "tu"], "yb": ["sche", "lin", "och", "ver"], "zc": ["ção", "nho", "ei", "ra"]}
 
 
-def invented(rng: np.random.Generator, lang: str, n: int) -> str:
-    return " ".join("".join(rng.choice(SYLLABLES[lang], rng.integers(2, 5))) for _ in range(n))
+def invented(rng: np.random.Generator, lang: str, n: int, longest: int = 4) -> str:
+    return " ".join("".join(rng.choice(SYLLABLES[lang], rng.integers(2, longest + 1))) for _ in range(n))
 
 
 def test_language_of_unseen_texts(spark):
@@ -159,12 +159,12 @@ def test_main_text_of_a_page(spark):
 
 def test_leaked_items_are_found_and_clean_texts_are_not(spark):
     rng = np.random.default_rng(8)
-    items = [invented(rng, "yb", 30) + ". " + invented(rng, "yb", 6) + "." for _ in range(12)]
+    items = [invented(rng, "yb", 30, 8) + ". " + invented(rng, "yb", 6, 8) + "." for _ in range(12)]
     loose = items[1].split(" ")
     for k in range(0, 27, 3):
         loose[k] = "stone"  # a third of the question changed, the answer kept
     planted = {1: items[0], 2: " ".join(loose), 3: items[2].upper(), 4: " ".join(items[3].split(" ")[:15])}
-    rows = [(k, f"{invented(rng, 'yb', 100)} {planted.get(k, '')} {invented(rng, 'yb', 90)}", "x") for k in range(60)]
+    rows = [(k, f"{invented(rng, 'yb', 100, 8)} {planted.get(k, '')} {invented(rng, 'yb', 90, 8)}", "x") for k in range(60)]
     rows += [(100, None, ""), (101, "", ""), (102, items[5], "")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, "och lin")], "item_id long, text string")
