@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starworks.functions.dates import iso_week_start
+from starworks.functions.dates import date_from_key, iso_week_start
 from starworks.functions.measures import delay_risk, ratio_half_up
 from starworks.plans.views import (
     budget_vs_actual,
@@ -31,9 +31,11 @@ def _dec(c: Column | str, p: int, s: int) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast(T.DecimalType(p, s))
 
 
-def _with_dates(star: StarSchema, fact: str, *cols: str) -> DataFrame:
-    dates = dim_table(star, "dim_date").select("date_key", *cols)
-    return fact_rows(star, fact).join(dates, "date_key")
+def _with_dates(star: StarSchema, fact: str, *cols: str, resolve: bool = False) -> DataFrame:
+    """Fact rows with parts of their date, which every accepted row carries in its key."""
+    day = date_from_key("date_key")
+    parts = {"full_date": day, "year": F.year(day).cast("smallint"), "month": F.month(day).cast("smallint")}
+    return fact_rows(star, fact, resolve).withColumns({c: parts[c] for c in cols})
 
 
 def _project_ids(star: StarSchema, *extra: str) -> DataFrame:
@@ -348,8 +350,7 @@ def equipment_distinct_per_project_month(star: StarSchema, exact: bool = True) -
     The exact form counts (project, month, machine) groups, a two-level aggregation that
     shuffles only distinct triples; ``exact=False`` uses a HyperLogLog sketch instead.
     """
-    dates = dim_table(star, "dim_date").select("date_key", "year", "month")
-    usage = fact_rows(star, "fact_equipment_usage", resolve=True).join(dates, "date_key")
+    usage = _with_dates(star, "fact_equipment_usage", "year", "month", resolve=True)
     keys = ["project_key", "year", "month"]
     if exact:
         per_machine = usage.groupBy(*keys, "equipment_key").agg(F.count(F.lit(1)).alias("_n"))

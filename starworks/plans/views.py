@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starworks.functions.dates import date_from_key
 from starworks.functions.measures import delay_risk, ratio_half_up
 from starworks.plans.access import dim_key, dim_rows, fact_rows
 from starworks.plans.warehouse import StarSchema, load_star_schema
@@ -23,8 +24,7 @@ def _dec(c, p: int, s: int):
 
 
 def _progress_with_dates(star: StarSchema) -> DataFrame:
-    dates = dim_rows(star, "dim_date", "full_date")
-    return fact_rows(star, "fact_project_progress").join(dates, "date_key")
+    return fact_rows(star, "fact_project_progress").withColumn("full_date", date_from_key("date_key"))
 
 
 def project_progress_summary(star: StarSchema) -> DataFrame:
