@@ -20,7 +20,7 @@ every key keeps its state and the result equals keep-last over all rows exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -32,6 +32,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from starworks.operators.cleanse import flag_invalid
 
 POSITION = ("src_file", "src_line")
+#: Files may be read this much later than files received after them.  State is held for as
+#: long beyond its deadline; streams that keep all state need no such limit.
+OUT_OF_ORDER = "30 days"
 
 
 @dataclass(frozen=True)
@@ -72,8 +75,9 @@ def prepare(
         rows.withColumn("_deadline", deadline)
         .filter(F.col("_deadline").isNull() | (F.col("received_at") <= F.col("_deadline")))
         .withColumn("_valid", ~flag_invalid(invalid))
+        .withColumn("_received_ms", F.unix_millis("received_at"))
         .withColumn("_deadline_ms", (F.unix_micros(F.coalesce("_deadline", hold)) / 1000).cast("long"))
-        .select(spec.key, *POSITION, "received_at", "_valid", "_deadline_ms",
+        .select(spec.key, *POSITION, "received_at", "_received_ms", "_valid", "_deadline_ms",
                 *[g for g, _t in spec.groups], *spec.measures)
     )
 
@@ -90,6 +94,8 @@ def _updater(spec: DeltaSpec):
         rows = rows.sort_values(list(POSITION), kind="stable")
         best = rows.iloc[-1]
         old = state.get if state.exists else None
+        if spec.expire and old is not None and old[3] < best["_received_ms"]:
+            old = None  # its group was closed before this version came
         if old is not None and (old[0], old[1]) >= (best["src_file"], best["src_line"]):
             return
         out = []
@@ -119,9 +125,9 @@ def _updater(spec: DeltaSpec):
 def keep_last_deltas(prepared: DataFrame, spec: DeltaSpec) -> DataFrame:
     """The stream of group deltas from keep-last state keyed by ``spec.key``."""
     timeout = GroupStateTimeout.EventTimeTimeout if spec.expire else GroupStateTimeout.NoTimeout
+    timed = prepared.withWatermark("received_at", OUT_OF_ORDER) if spec.expire else prepared
     return (
-        prepared.withWatermark("received_at", "0 seconds")
-        .groupBy(spec.key)
+        timed.groupBy(spec.key)
         .applyInPandasWithState(_updater(spec), spec.delta_schema, spec.state_schema, "update", timeout)
     )
 
@@ -153,7 +159,3 @@ def cents(c: Column | str, precision: int = 18) -> Column:
 def from_cents(c: Column | str, precision: int = 28) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return (col.cast(T.DecimalType(38, 0)) / 100).cast(T.DecimalType(precision, 2))
-
-
-def stream_groups(spec: DeltaSpec) -> Sequence[str]:
-    return [g for g, _t in spec.groups]
