@@ -108,11 +108,13 @@ class _Places:
         term = terms[self.words]
         chosen = np.flatnonzero(term >= 0)
         number = self.at[chosen] // STRIDE
-        passage = np.concatenate([number, number - 1]) | np.tile(self.document[chosen] << 32, 2)
-        passage, term = passage[(there := np.concatenate([number >= 0, number > 0]))], np.tile(term[chosen], 2)[there]
-        found, row = np.unique(passage, return_inverse=True)
-        pairs = np.unique(row * len(terms) + term)
-        return pairs // len(terms), pairs % len(terms), found >> 32, found & 0xFFFFFFFF
+        passage, earlier = self.document[chosen] << 24 | number, number > 0
+        pairs = passage * len(terms) + term[chosen]
+        pairs = np.sort(np.concatenate([pairs, pairs[earlier] - len(terms)]))
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        passage = pairs // len(terms)
+        first = np.diff(passage, prepend=-1) > 0
+        return np.cumsum(first) - 1, pairs - passage * len(terms), passage[first] >> 24, passage[first] & 0xFFFFFF
 
     def region(self, document: int, first: int, last: int) -> np.ndarray:
         """Benchmark words of a document from place ``first`` to before ``last``, with places."""
@@ -146,12 +148,16 @@ class _Space:
         latent = _times(row, term, self.weights[term], self.basis, len(document))
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         found: dict[tuple[int, int], tuple] = {}
+        there = np.zeros(len(self.terms), bool)
         passage, query = np.nonzero(latent @ self.queries.T >= MIN_COSINE)
         for p, k in set(zip(passage.tolist(), self.owners[query].tolist())):
             item = self.items[k]
             first, size = int(number[p]) * STRIDE, len(item.words)
             near, at = places.region(int(document[p]), first - size, first + PASSAGE + size)
-            if np.isin(item.words, near).mean() < min_paraphrase:
+            there[near] = True
+            shared = np.count_nonzero(there[item.words])
+            there[near] = False
+            if shared < min_paraphrase * size:
                 continue  # no order of these words can have a longer subsequence
             overlap = common_subsequence(item.words, near) / size
             answered = _stands_in(item.answer, near, at)
