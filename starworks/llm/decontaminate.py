@@ -3,7 +3,8 @@
 Documents and items are cut into overlapping passages, weighted by TF-IDF over the words of
 the benchmark.  A randomised singular value decomposition, computed over all passages where
 they lie, gives a latent space in which a passage and its paraphrase stay close.  Passages
-with a high cosine to one of an item's are candidates.  Two checks on the word order then
+that hold a large share of one of an item's are candidates, whatever else stands in them: a
+list of many short items holds each of them.  Two checks on the word order then
 decide: the longest common subsequence with the whole item, and, for looser paraphrases,
 whether the item's answer (its last sentence) stands there word for word.
 
@@ -42,7 +43,9 @@ MAX_SHARE = 0.002
 #: Words in no more passages than this always do.
 FEW_PASSAGES = 20
 RAREST = 5
-MIN_COSINE = 0.6
+#: Share of an item passage's weight that a candidate holds.  A passage that is cut at the
+#: worst place has three quarters of the words, and a paraphrase keeps some 60 % of these.
+MIN_HELD = 0.4
 #: Dimensions that are summed side by side in one row.
 _SIDE = 32
 
@@ -132,7 +135,11 @@ class _Item:
 
 @dataclass(frozen=True)
 class _Space:
-    """Latent space of a block of items: term and weight of each word, basis, item passages."""
+    """Latent space of a block of items: term and weight of each word, basis, item passages.
+
+    The product of a passage and a row of ``queries`` is the share of that item passage's
+    weight which the passage holds.
+    """
 
     items: list[_Item]
     terms: np.ndarray
@@ -146,10 +153,9 @@ class _Space:
         places = _Places(batch)
         row, term, document, number = places.passages(self.terms)
         latent = _times(row, term, self.weights[term], self.basis, len(document))
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         found: dict[tuple[int, int], tuple] = {}
         there = np.zeros(len(self.terms), bool)
-        passage, query = np.nonzero(latent @ self.queries.T >= MIN_COSINE)
+        passage, query = np.nonzero(latent @ self.queries.T >= MIN_HELD)
         for p, k in set(zip(passage.tolist(), self.owners[query].tolist())):
             item = self.items[k]
             first, size = int(number[p]) * STRIDE, len(item.words)
@@ -246,7 +252,7 @@ def _fit_space(places: DataFrame, items: list[_Item], counts: np.ndarray, passag
         basis = share * own.astype(np.float64) + _through_documents(places, terms, weights, basis)
     basis = np.linalg.qr(basis)[0].astype(np.float32)
     queries = _times(row, term, weights[term], basis, len(parts))
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
+    queries /= np.maximum((queries**2).sum(axis=1, keepdims=True), 1e-9)
     return _Space(items, terms, weights, basis, queries, np.array([k for k, _ in parts]))
 
 

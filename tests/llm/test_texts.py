@@ -174,6 +174,16 @@ def test_leaked_items_are_found_and_clean_texts_are_not(spark):
     assert decontaminate.find_leaks(documents.filter("false"), benchmark).count() == 0
 
 
+def test_short_items_are_found_in_a_list_of_them(spark):
+    rng = np.random.default_rng(5)
+    items = [invented(rng, "yb", 15 + k % 6, 8) + "." for k in range(40)]
+    rows = [(k, invented(rng, "yb", 200, 8)) for k in range(60)] + [(100, "\n".join(items))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(documents, benchmark).collect()}
+    assert found == {(100, k) for k in range(40)}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_common_subsequence_equals_the_table_method(seed):
     rng = np.random.default_rng(seed)
