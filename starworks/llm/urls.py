@@ -32,6 +32,12 @@ def _bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(32)) % np.uint64(blocks), np.uint32(1) << ((low[:, None] * _PICKS) >> np.uint32(27))
 
 
+def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among the keys of a filter; never False for a key."""
+    block, bits = _bits(hashes, len(table))
+    return ((table[block] & bits) == bits).all(1)
+
+
 def build_filter(keys: DataFrame, count: int) -> np.ndarray:
     """Blocked Bloom filter over the hashes in ``keys`` (hash: long), merged by OR."""
     blocks = max(1, min(count * BITS_PER_KEY // 256 + 1, MAX_FILTER_BYTES // 32))
@@ -86,8 +92,7 @@ def judge(pages: DataFrame, rules: DataFrame, blocked: DataFrame) -> DataFrame:
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = table.value
         for batch in batches:
-            block, bits = _bits(batch.column("hash").to_numpy(), len(words))
-            yield batch.filter(pa.array(((words[block] & bits) == bits).all(1)))
+            yield batch.filter(pa.array(may_hold(words, batch.column("hash").to_numpy())))
 
     host, path = split_url(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))

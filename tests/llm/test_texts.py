@@ -52,6 +52,20 @@ def test_toxic_texts_hold_one_bad_passage(spark):
     assert untrained.filter("predicted = 1").count() == 0
 
 
+def test_words_that_mark_toxic_texts_in_any_script(spark):
+    rng = np.random.default_rng(6)
+    letters = [chr(0x4E00 + 32 * k) for k in range(40)]  # an invented language and insult
+    rows = []
+    for k in range(300):
+        text = rng.choice(letters[:38], 60).tolist()
+        if k % 5 == 0:
+            text[int(rng.integers(0, 60))] = letters[38] + letters[39]
+        rows.append((k, "".join(text), int(k % 5 == 0)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity.score(frame, toxicity.fit(frame.filter("doc_id < 200"))).collect()}
+    assert [found[k] for k, _, _ in rows[200:]] == [toxic for _, _, toxic in rows[200:]]
+
+
 # Credentials in these texts are made up for the test.
 BASE = [
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 8),
