@@ -30,7 +30,9 @@ URL_RULES = [
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 ]
-#: Site names of advertising, gambling, adult and pill shops, under each of the domains.
+#: Setting of the session that names a text file or folder of blocked addresses.
+BLOCKED_ADDRESSES = "spark.starworks.blockedAddresses"
+#: Blocked if no file is named: a few invented site names, under each of the domains.
 JUNK_SITES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
 JUNK_DOMAINS = ["example.com", "example.net", "example.org"]
 
@@ -56,12 +58,25 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     return secret_scan.scan(read_table(spark, root, "documents"))
 
 
+def blocked_addresses(spark: SparkSession) -> DataFrame:
+    """(host, path) of each line of the file that the session names.
+
+    A line is a host with or without a path, or a URL.  Lines that begin with # are notes.
+    """
+    source = spark.conf.get(BLOCKED_ADDRESSES, None)
+    if not source:
+        junk = [(f"{site}.{domain}", "") for site in JUNK_SITES for domain in JUNK_DOMAINS]
+        return spark.createDataFrame(junk, "host string, path string")
+    line = F.trim(F.regexp_replace("value", r"\s+", " "))
+    address = F.when(line.contains("://"), line).otherwise(F.concat(F.lit("any://"), line))
+    host, path = urls.split_url(address)
+    listed = spark.read.text(source).filter(~line.startswith("#"))
+    return listed.select(host.alias("host"), path.alias("path")).filter("host <> ''")
+
+
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    junk = spark.createDataFrame(
-        [(f"{site}.{domain}", "") for site in JUNK_SITES for domain in JUNK_DOMAINS], "host string, path string"
-    )
-    return urls.judge(read_table(spark, root, "pages"), rules, junk)
+    return urls.judge(read_table(spark, root, "pages"), rules, blocked_addresses(spark))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

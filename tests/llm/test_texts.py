@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from starworks.llm import bpe, decontaminate, html_text, language, lines, secret_scan, toxicity, urls
+from starworks.llm import bpe, decontaminate, html_text, language, lines, queries, secret_scan, toxicity, urls
 
 #: Invented languages: each has its own syllables.
 SYLLABLES = {"xa": ["ka", "ro", "mi", "tu"], "yb": ["sche", "lin", "och", "ver"], "zc": ["ção", "nho", "ei", "ra"]}
@@ -124,6 +124,19 @@ def test_urls_follow_the_longest_rule(spark):
     assert {r["verdict"] for r in urls.judge(pages, listed.filter("false"), junk.filter("false")).collect()} == {"allow"}
 
 
+def test_blocked_addresses_come_from_the_named_file(spark, tmp_path):
+    (tmp_path / "list.txt").write_text("# invented sites\n\nshady.test\r\nhttps://Mixed.test/ads\n")
+    cases = {"http://www.shady.test/x": "block", "http://mixed.test/ads/1": "block", "http://mixed.test/": "allow"}
+    pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    spark.conf.set(queries.BLOCKED_ADDRESSES, str(tmp_path / "list.txt"))
+    try:
+        found = {r["page_id"]: r["verdict"] for r in queries.page_url_verdicts(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset(queries.BLOCKED_ADDRESSES)
+    assert found == dict(enumerate(cases.values()))
+
+
 def test_tokens_equal_the_reference_encoder_and_decode_exactly(spark):
     texts = [None, "", "Hello  world\n\n", "naïve café — 東京 🙂", "<|endoftext|> it's 12345", " \t x" * 4000, "a" * 5000]
     folder = os.environ["TOKENIZER_DIR"]
