@@ -15,12 +15,15 @@ from starworks.llm import (
     html_text,
     language,
     lines,
+    prefix_trie,
     secret_scan,
     simhash,
+    text_quality,
     toxicity,
     urls,
+    variants,
 )
-from starworks.llm.storage import read_table
+from starworks.llm.storage import read_table, store
 
 #: Addresses whose pages are wanted or not, whatever else is listed.
 URL_RULES = [
@@ -119,3 +122,19 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     return html_text.extract(read_table(spark, root, "pages"))
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Prefix trie of all conversations, each group of five ids opened by its first one."""
+    turns = prefix_trie.turns_of(read_table(spark, root, "conversations"))
+    return prefix_trie.build_trie(prefix_trie.with_shared_openings(turns))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    return text_quality.judge(read_table(spark, root, "documents"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of the corpus vocabulary, with one slip of the pen in 97 runs of letters."""
+    words = store(variants.count_words(read_table(spark, root, "documents")), "vocabulary")
+    return variants.group_variants(words)
