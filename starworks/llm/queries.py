@@ -111,7 +111,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """Model of all labelled documents that are not held out."""
-    labels = read_table(spark, root, "labels").filter(~held_out(F.col("doc_id")))
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic").filter(~held_out(F.col("doc_id")))
     return toxicity.fit(read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
 
 
