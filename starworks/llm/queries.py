@@ -109,9 +109,15 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontaminate.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
+#: Labels of so many documents, of some 20 bytes each, go to all tasks; more are shuffled.
+MAX_SENT_LABELS = 3_000_000
+
+
 def fit_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """Model of all labelled documents that are not held out."""
     labels = read_table(spark, root, "labels").select("doc_id", "toxic").filter(~held_out(F.col("doc_id")))
+    if labels.count() <= MAX_SENT_LABELS:
+        labels = F.broadcast(labels)  # texts then stay where they are
     return toxicity.fit(read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id"))
 
 
