@@ -12,6 +12,13 @@ import duckdb
 from starworks.sources.schemas import SOURCE_NAMES
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
+    return root
+
+
 def duckdb_rows(sql: str, root: str, names=SOURCE_NAMES) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -7,11 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import data_root
+
 from starworks.operators.keys import number_by_key
 from starworks.plans.warehouse import FACT_ROW_KEYS, load_star_schema
 
-from conftest import data_root
-
 SETTINGS = [(8, "true"), (8, "false"), (200, "true")]
 
 
