@@ -33,8 +33,11 @@ def completion_ratio(actual: Column) -> Column:
 
 
 def budget_variance(planned: Column, actual: Column) -> Column:
-    """Planned minus actual cost; negative is an overrun.  NULL if either is NULL."""
-    return (dec(planned, 18, 2) - dec(actual, 18, 2)).try_cast(T.DecimalType(18, 2))
+    """Planned minus actual cost; negative is an overrun.  NULL if either is NULL.
+
+    The difference has room for more digits than the warehouse column that it is narrowed to.
+    """
+    return dec(planned, 30, 2) - dec(actual, 30, 2)
 
 
 def utilization_pct(operating: Column, available: Column) -> Column:

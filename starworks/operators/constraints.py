@@ -3,8 +3,8 @@
 Parquet tables enforce no NOT NULL, CHECK, UNIQUE or REFERENCES clause, so each is a
 job that reports violations and blocks publishing when it returns a row.  NOT NULL,
 CHECK and type-domain tests over one table are folded into one aggregation per table;
-uniqueness is a grouped count (combined map-side); foreign keys are anti-joins against
-the key column of the dimension.
+uniqueness is a grouped count (combined map-side); all foreign keys of a fact are looked up
+in one pass over its key columns.
 """
 
 from __future__ import annotations
@@ -39,16 +39,15 @@ def _per_column_counts(
 ) -> DataFrame:
     """One aggregation over ``df``; one (table_name, column_name, violations) row per
     entry of ``counts``."""
-    names = list(counts)
-    agg = df.agg(*[counts[c].cast("bigint").alias(f"_v{i}") for i, c in enumerate(names)])
-    rows = []
-    for i, c in enumerate(names):
-        cols = [F.lit(table).alias("table_name"), F.lit(c).alias("column_name")]
-        if extra is not None:
-            cols.append(F.lit(extra[c]).alias("rule"))
-        cols.append(F.coalesce(F.col(f"_v{i}"), F.lit(0)).cast("bigint").alias("violations"))
-        rows.append(agg.select(*cols))
-    return _union(rows)
+    entries = [
+        F.struct(
+            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+            *([F.lit(extra[c]).alias("rule")] if extra is not None else []),
+            F.coalesce(counted, F.lit(0)).cast("bigint").alias("violations"),
+        )
+        for c, counted in counts.items()
+    ]
+    return df.agg(F.array(*entries).alias("counts")).select(F.inline("counts"))
 
 
 def not_null_violations(tables: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -93,14 +92,15 @@ def foreign_key_violations(
     """(table_name, column_name, violations): fact rows whose non-NULL key is absent from
     the referenced table.  Relationships are (fact, key column, dimension)."""
     parts = []
-    for fact, key, dim in relationships:
-        keys = tables[dim].select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull())
-        present = tables[fact].select(key).filter(F.col(key).isNotNull())
-        missing = present.join(keys, present[key] == keys["_k"], "left_anti")
-        parts.append(
-            missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-            .select(F.lit(fact).alias("table_name"), F.lit(key).alias("column_name"), "violations")
-        )
+    for fact in dict.fromkeys(f for f, _key, _dim in relationships):
+        rows, counts = tables[fact], {}
+        keys = [(key, dim) for f, key, dim in relationships if f == fact]
+        rows = rows.select(*[key for key, _dim in keys])
+        for key, dim in keys:
+            known = tables[dim].select(F.col(key).alias(f"_{key}")).distinct()
+            rows = rows.join(known, rows[key] == known[f"_{key}"], "left")
+            counts[key] = F.count_if(F.col(key).isNotNull() & F.col(f"_{key}").isNull())
+        parts.append(_per_column_counts(rows, fact, counts))
     return _union(parts).filter(F.col("violations") > 0)
 
 

@@ -1,7 +1,7 @@
 """Generic quality-rule plumbing: rule rows, row accounting and the blocking gate.
 
-A rule is a one-row DataFrame (rule, rule_order, passed, failed_rows).  Rules over the
-same table are computed in one aggregation; the report is the union of the rule rows,
+A rule is a one-row DataFrame (rule, rule_order, passed, failed_rows).  The
+counts of all rules over a table come from one aggregation; the report is the union of the rule rows,
 so evaluating every rule costs one job and brings at most one row per rule to the
 driver.
 """
@@ -23,24 +23,18 @@ class QualityGateError(RuntimeError):
         super().__init__("quality gate failed: " + ", ".join(self.failed))
 
 
-def count_rule(name: str, order: int, failed_rows: Column) -> tuple[str, int, Column]:
-    return name, order, failed_rows
-
-
-def rule_rows(source: DataFrame, rules: Sequence[tuple[str, int, Column]]) -> DataFrame:
-    """One row per rule computed from one aggregation over ``source``; a rule passes
-    when its failed-row count is 0."""
-    agg = source.agg(*[c.cast("bigint").alias(f"_r{i}") for i, (_n, _o, c) in enumerate(rules)])
-    parts = [
-        agg.select(
-            F.lit(name).alias("rule"),
-            F.lit(order).cast("int").alias("rule_order"),
-            (F.coalesce(F.col(f"_r{i}"), F.lit(0)) == 0).alias("passed"),
-            F.coalesce(F.col(f"_r{i}"), F.lit(0)).cast("bigint").alias("failed_rows"),
+def rule_rows(counts: DataFrame, rules: Sequence[tuple[str, int, Column]]) -> DataFrame:
+    """One row per rule from one row of ``counts``; a rule passes when its failed-row count
+    is 0."""
+    failed = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    rows = [
+        F.struct(
+            F.lit(name).alias("rule"), F.lit(order).cast("int").alias("rule_order"),
+            (failed(c) == 0).alias("passed"), failed(c).alias("failed_rows"),
         )
-        for i, (name, order, _c) in enumerate(rules)
+        for name, order, c in rules
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

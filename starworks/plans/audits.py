@@ -50,15 +50,17 @@ def equipment_hours(star: StarSchema) -> DataFrame:
 def orphan_progress(star: StarSchema) -> DataFrame:
     """Progress rows whose project or date is missing from its dimension, each once.
 
-    Two anti-joins against the key columns only; a NULL key matches nothing.
+    Both keys are looked up in one pass; a NULL key matches nothing.
     """
     fact = star.table("fact_project_progress")
-    projects = star.table("dim_project").select("project_key")
-    dates = star.table("dim_date").select("date_key")
-    no_project = fact.join(projects, "project_key", "left_anti").select("progress_key")
-    no_date = fact.join(dates, "date_key", "left_anti").select("progress_key")
-    orphans = no_project.unionByName(no_date).distinct()
-    return fact.join(orphans, "progress_key", "left_semi")
+    projects = star.table("dim_project").select(F.col("project_key").alias("_project")).distinct()
+    dates = star.table("dim_date").select(F.col("date_key").alias("_date")).distinct()
+    return (
+        fact.join(projects, fact["project_key"] == projects["_project"], "left")
+        .join(dates, fact["date_key"] == dates["_date"], "left")
+        .filter("_project IS NULL OR _date IS NULL")
+        .select(*fact.columns)
+    )
 
 
 AUDITS = {

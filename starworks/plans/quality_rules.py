@@ -70,42 +70,35 @@ def batch_accounting(star: StarSchema) -> DataFrame:
 def evaluate_rules(star: StarSchema, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """The six rule rows (rule, rule_order, passed, failed_rows) for one batch."""
     s = settings
-    progress = fact_rows(star, "fact_project_progress", resolve=True)
-    grain = progress.groupBy("project_key", "date_key").agg(F.count(F.lit(1)).alias("n"))
-    r1 = rule_rows(grain, [("unique_project_date", 1, F.sum(F.col("n") - 1))])
-    r2 = rule_rows(
-        progress,
-        [(
-            "progress_in_range", 2,
-            F.count_if(_out_of("planned_progress_pct", s.progress_min, s.progress_max))
-            + F.count_if(_out_of("actual_progress_pct", s.progress_min, s.progress_max)),
-        )],
-    )
-    costs = fact_rows(star, "fact_project_costs")
-    r3 = rule_rows(
-        costs,
-        [(
-            "costs_non_negative", 3,
-            F.count_if(
-                F.coalesce(F.col("planned_cost_myr") < 0, F.lit(False))
-                | F.coalesce(F.col("actual_cost_myr") < 0, F.lit(False))
-            ),
-        )],
-    )
-    r4 = rule_rows(
-        fact_rows(star, "fact_equipment_usage"),
-        [("equipment_hours_in_range", 4,
-          F.count_if(_out_of("operating_hours", s.hours_min, s.hours_max)))],
-    )
-    null_cells = [
-        fact_rows(star, fact, resolve=True).agg(
-            sum((F.count_if(F.col(k).isNull()) for k in keys), F.lit(0)).alias("n")
-        )
-        for fact, keys in GATE_KEYS.items()
-    ]
-    r5 = rule_rows(union_all(null_cells), [("required_foreign_keys_present", 5, F.sum("n"))])
+    out_of = lambda bounds, *columns: sum(F.count_if(_out_of(c, *bounds)) for c in columns)
+    negative = F.coalesce(F.col("planned_cost_myr") < 0, F.lit(False)) | F.coalesce(F.col("actual_cost_myr") < 0, F.lit(False))
+    progress = (s.progress_min, s.progress_max), "planned_progress_pct", "actual_progress_pct"
+    counts = {
+        "fact_project_progress": {"out_of_range": out_of(*progress)},
+        "fact_project_costs": {"negative": F.count_if(negative)},
+        "fact_equipment_usage": {"hours": out_of((s.hours_min, s.hours_max), "operating_hours")},
+        "fact_safety_incidents": {},
+    }
+    parts = []
+    for fact, own in counts.items():
+        nulls = sum(F.count_if(F.col(k).isNull()) for k in GATE_KEYS[fact])
+        rows = fact_rows(star, fact, resolve=True)
+        if fact == "fact_project_progress":  # surplus rows of a grain, with its other counts
+            rows = rows.groupBy("project_key", "date_key").agg(
+                (F.count(F.lit(1)) - 1).alias("surplus"), own["out_of_range"].alias("out_of_range"), nulls.alias("nulls")
+            )
+            own, nulls = {"surplus": F.sum("surplus"), "out_of_range": F.sum("out_of_range")}, F.sum("nulls")
+        entries = [F.struct(F.lit(n).alias("name"), F.coalesce(c, F.lit(0)).cast("bigint").alias("n")) for n, c in {**own, "nulls": nulls}.items()]
+        parts.append(rows.agg(F.array(*entries).alias("counts")).select(F.inline("counts")))
+    total = lambda name: F.sum(F.when(F.col("name") == name, F.col("n"))).alias(name)
+    one_row = union_all(parts).agg(*[total(n) for n in ("surplus", "out_of_range", "negative", "hours", "nulls")])
+    rules = rule_rows(one_row, [
+        ("unique_project_date", 1, F.col("surplus")), ("progress_in_range", 2, F.col("out_of_range")),
+        ("costs_non_negative", 3, F.col("negative")), ("equipment_hours_in_range", 4, F.col("hours")),
+        ("required_foreign_keys_present", 5, F.col("nulls")),
+    ])
     r6 = threshold_rule(batch_accounting(star), "reject_ratio_below_threshold", 6, s.reject_threshold)
-    return union_all([r1, r2, r3, r4, r5, r6])
+    return union_all([rules, r6])
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

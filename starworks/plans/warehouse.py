@@ -399,17 +399,25 @@ class StarSchema:
         """A warehouse table before narrowing to its declared types."""
         if name not in self._wide:
             if name == "dim_date":
-                built = build_date_dimension(self.sources)
+                built = self.build_date_dimension()
             elif name in DIMENSION_SPECS:
-                spec = DIMENSION_SPECS[name]
-                built = self._stage(build_dimension(self.sources[spec.source], spec), name)
+                built = self._stage(self.build_dimension(DIMENSION_SPECS[name]), name)
                 self._staged.add(name)
             else:
-                dims = {d: self.wide(d) for _c, d, _r in FACT_LOOKUPS[name]}
-                built = build_fact(self.accepted(name), name, dims)
+                built = self.build_fact(name)
             self._wide[name] = built
         return self._wide[name]
 
+    def build_dimension(self, spec: DimensionSpec) -> DataFrame:
+        return build_dimension(self.sources[spec.source], spec)
+
+    def build_date_dimension(self) -> DataFrame:
+        return build_date_dimension(self.sources)
+
+    def build_fact(self, fact: str) -> DataFrame:
+        dims = {d: self.wide(d) for _c, d, _r in FACT_LOOKUPS[fact]}
+        return build_fact(self.accepted(fact), fact, dims)
+
     def domain_rows(self, name: str) -> DataFrame:
         """A table's values before narrowing, for checking them against their declared
         types.  Staged tables are read as written; otherwise keys are left out (they have

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows
-from starworks.plans import audits, diagnostics, quality_rules, reports, upserts, warehouse
+from starworks.plans import audits, diagnostics, history, quality_rules, reports, safety, upserts, warehouse
 from starworks.plans import warehouse_constraints as constraints
 from starworks.sources import raw
 
@@ -16,6 +16,9 @@ CASES = {
     "row_accounting": (quality_rules.row_accounting_query, quality_rules.ROW_ACCOUNTING_SQL),
     "quality_report": (quality_rules.quality_report, quality_rules.QUALITY_REPORT_SQL),
     "incremental_fact_upsert": (upserts.incremental_fact_upsert, upserts.INCREMENTAL_FACT_UPSERT_SQL),
+    "project_history": (history.project_history, history.PROJECT_HISTORY_SQL),
+    "monthly_cost_restatement": (history.monthly_cost_restatement, history.MONTHLY_COST_RESTATEMENT_SQL),
+    "incident_frequency_rate": (safety.incident_frequency_rate, safety.INCIDENT_FREQUENCY_RATE_SQL),
     "dimension_upsert": (upserts.dimension_upsert, upserts.DIMENSION_UPSERT_SQL),
 }
 for _t in warehouse.TABLES:
