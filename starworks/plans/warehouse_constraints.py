@@ -97,8 +97,10 @@ def foreign_key(star: StarSchema) -> DataFrame:
 
 
 def type_domain(star: StarSchema) -> DataFrame:
-    """Checked on the values before they are narrowed to the declared types."""
-    rows = {t: star.domain_rows(t) for t in TABLES}
+    """Checked on the values before they are narrowed to the declared types, or on those of
+    a published batch."""
+    values = getattr(star, "domain_rows", star.table)
+    rows = {t: values(t) for t in TABLES}
     declared = {t: tuple(c for c in cols if c[0] in rows[t].columns) for t, cols in DECLARED_TYPES.items()}
     return type_domain_violations(rows, declared)
 
