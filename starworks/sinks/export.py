@@ -18,23 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _csv_writer(df: DataFrame):
-    return (
-        df.write.mode("overwrite").option("header", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-MM-dd").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
-    )
+#: Text comes back as it was: quotes are doubled, and backslashes and blanks stay.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
+#: Reading: fields may hold line breaks.  An empty field is NULL and a quoted one empty text; the
+#: reader would take both for NULL if the text for NULL were empty too.
+CSV_FIELDS = CSV_TEXT | {"multiLine": True, "nullValue": "\x01", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    _csv_writer(df).csv(path)
+    df.write.mode("overwrite").options(**CSV_TEXT, **CSV_FORMATS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (
-        spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path)
-    )
+    return spark.read.options(**CSV_FIELDS, **CSV_FORMATS).schema(schema).csv(path)
 
 
 def export_csv(

@@ -12,14 +12,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import working_day, write_sources
+from fixtures import land, working_day, write_sources
 from starworks.operators.quality import QualityGateError
-from starworks.plans import pipeline, reports, upserts, views
-from starworks.plans.warehouse import build_star_schema, load_star_schema
+from starworks.operators.cleanse import keep_last
+from starworks.plans import pipeline, reports, upserts, valid_rows, views, warehouse_constraints
+from starworks.plans.warehouse import StageWriter, build_star_schema, load_star_schema
 from starworks.sinks.export import export_csv, read_csv, write_csv
 from starworks.sinks.publish import PublishError, Warehouse, bind_catalog, column_statistics, publish
 from starworks.sinks.runs import RunLog, credential_free
-from starworks.sources.raw import read_source, read_sources
+from starworks.sources.csv_files import read_csv_source, read_csv_sources
+from starworks.sources.raw import MalformedSourceError, MissingSourceError, read_source, read_sources
+from starworks.sources.schemas import SOURCE_SCHEMAS
 
 
 def scratch() -> str:
@@ -247,3 +250,62 @@ def test_csv_sources_build_the_same_star(spark, sf001):
     for table in ("dim_project", "fact_project_costs", "fact_safety_incidents", "dim_date"):
         assert sorted(map(tuple, a.table(table).collect()), key=repr) == sorted(
             map(tuple, b.table(table).collect()), key=repr)
+
+
+def test_any_text_survives_the_csv_round_trip(spark):
+    texts = [None, "", " a ", 'q"uo"te', "back\\slash\\", 'both\\"', "a,b", "l\nb", "c\rr", "w\r\nx", '""', "#c", "\n", " "]
+    frame = spark.createDataFrame([(k, t, t) for k, t in enumerate(texts)], "k int, a string, b string")
+    folder = scratch()
+    assert export_csv(spark, {"t": frame}, folder).first()["rows"] == len(texts)
+    back = read_csv(spark, f"{folder}/t", frame.schema).orderBy("k").collect()
+    assert [tuple(r) for r in back] == [(k, t, t) for k, t in enumerate(texts)]
+
+
+def test_plain_csv_files_bind_by_name_and_keep_their_order(spark, tmp_path):
+    rows = working_day()
+    for name, schema in SOURCE_SCHEMAS.items():
+        columns = [c for c in reversed(schema.fieldNames()) if c not in ("src_file", "src_line", "received_at")]
+        row = rows[name][0]
+        frame = spark.createDataFrame([tuple("" if c == "client_name" else str(row[c]) for c in columns)], ", ".join(f"{c} string" for c in columns))
+        write_csv(frame.withColumn("unknown", F.lit("a,b")).coalesce(1), str(tmp_path / f"{name}.csv"))
+    (tmp_path / "materials.csv").rename(tmp_path / "elsewhere.csv")
+    with pytest.raises(MissingSourceError, match="materials"):
+        read_csv_sources(spark, str(tmp_path))
+    (tmp_path / "elsewhere.csv").rename(tmp_path / "materials.csv")
+
+    versions = tmp_path / "versions"
+    (versions / "projects.csv").mkdir(parents=True)
+    header = "status,budget_myr,project_id,project_name,project_type,start_date,planned_end_date,client_name"
+    (versions / "projects.csv" / "b.csv").write_text(f'{header}\nfirst,1,P,"two\nlines",,,,""\nlast,2.5,P," x ",,,,\n')
+    (versions / "projects.csv" / "a.csv").write_text(f"{header}\nolder,3,P,,,,,\n")
+    found = keep_last(read_csv_source(spark, str(versions), "projects"), ["project_id"]).first()
+    assert (found["status"], found["budget_myr"], found["project_name"], found["client_name"]) == ("last", 2.5, " x ", None)
+    (versions / "projects.csv" / "c.csv").write_text(f"{header}\nbad,1o,P,,,,,\n")
+    with pytest.raises(MalformedSourceError, match="1 in budget_myr"):
+        read_csv_source(spark, str(versions), "projects")
+
+    star, plain = (build_star_schema(read(spark, folder)) for read, folder in (
+        (read_sources, write_sources(spark, rows)), (read_csv_sources, str(tmp_path))))
+    same = [[tuple(r) for r in reports.executive_overview(s).collect()] for s in (star, plain)]
+    assert same[0] == same[1]
+
+
+def test_published_rows_break_no_constraint(spark):
+    rows = working_day()
+    land(rows, "equipment_usage", usage_id="US-2")  # the same machine, project and day
+    land(rows, "project_costs", cost_id="CL-2", project_id="nowhere")
+    land(rows, "project_costs", cost_id="CL-3", actual_cost_myr=None)
+    land(rows, "sites", site_id="ST-5", city=None)
+    land(rows, "safety_incidents", incident_id="IN-2", site_id="ST-5")
+    folder = scratch()
+    stage = StageWriter(spark, f"{folder}/stage")
+    star = build_star_schema(read_sources(spark, write_sources(spark, rows)), stage)
+    warehouse = Warehouse(spark, f"{folder}/warehouse")
+    batch, counts = valid_rows.publish_valid(star, stage, warehouse, "first")
+    removed = {r["table_name"]: r["removed_rows"] for r in counts.collect() if r["removed_rows"]}
+    assert removed == {"fact_equipment_usage": 1, "fact_project_costs": 2, "dim_site": 1, "fact_safety_incidents": 1}
+    assert all(r["built_rows"] == r["removed_rows"] + r["published_rows"] for r in counts.collect())
+    assert batch.table("fact_equipment_usage").first()["usage_key"] == 2
+    reasons = spark.read.parquet(f"{warehouse.batch_folder('first')}/removed/fact_project_costs")
+    assert {r["removal_reason"] for r in reasons.collect()} == {"unresolved project_key", "missing actual_cost_myr"}
+    assert all(check(batch).isEmpty() for check in warehouse_constraints.CONSTRAINTS.values())
