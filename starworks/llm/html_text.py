@@ -34,13 +34,17 @@ OUTSIDE = frozenset(
     "aside audio button canvas dialog footer form iframe math menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
-#: The same for roles, and for words in a class or id.
+#: The same for roles, and for what a class or id names.
 OUTSIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr login menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing "
     "sidebar signup social sponsor sponsored subscribe".split()
 )
+#: Parts of a class or id that say how an element looks, not what it is, and those that say
+#: what its page has or lacks.
+FRAMES = frozenset("area banner bar block box container inner item list section widget wrap wrapper".split())
+STATES = frozenset("has is no non not with without".split())
 REGIONS = frozenset("article main".split())
 CONTAINERS = frozenset("blockquote body div section table td".split())
 #: A start tag of these ends an open element of the same kind.
@@ -50,6 +54,18 @@ SMOOTHING = 1.0
 _NAME = re.compile(r"[a-z]+")
 
 
+def _named(attributes: str) -> set[str]:
+    """What each class or id names: its last part, as ``notice`` in ``cookie-notice``."""
+    names = set()
+    for name in attributes.lower().split():
+        parts = _NAME.findall(name)
+        while len(parts) > 1 and parts[-1] in FRAMES:
+            parts.pop()
+        if parts and not STATES & set(parts[:-1]):
+            names.add(parts[-1])
+    return names
+
+
 @dataclass
 class _Element:
     tag: str
@@ -84,6 +100,9 @@ class _PageLines(HTMLParser):
             return
         if tag in BLOCKS and self._open[-1].tag == "p" or tag in SELF_CLOSING and self._open[-1].tag == tag:
             self._open.pop()
+        if tag in REGIONS:  # no article lies in a menu: that one was left open
+            menu = next((k for k, e in enumerate(self._open) if e.tag == "nav"), len(self._open))
+            del self._open[menu:]
         above = self._open[-1]
         region, in_article = above.region, above.in_article
         if tag in REGIONS and not in_article or tag in CONTAINERS and not in_article:
@@ -120,7 +139,7 @@ class _PageLines(HTMLParser):
 
     @staticmethod
     def _is_outside(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
-        names = set(_NAME.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())) if attrs else set()
+        names = _named(f"{attrs.get('class') or ''} {attrs.get('id') or ''}") if attrs else set()
         return (
             tag in OUTSIDE
             or (tag == "header" or "header" in names) and not in_article

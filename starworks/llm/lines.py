@@ -24,6 +24,10 @@ SKETCH_BITS = 12
 NEAR = 0.2
 
 
+#: White space of ASCII, so that Windows line ends don't matter.
+BLANKS = " \t\r\f\v"
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -33,7 +37,7 @@ def _hashed(documents: DataFrame) -> DataFrame:
     return (
         documents.filter("doc_id IS NOT NULL")
         .select("doc_id", F.coalesce("source", F.lit("")).alias("site"), F.posexplode(_lines(F.col("text"))).alias("at", "line"))
-        .withColumn("line", F.trim("line"))
+        .withColumn("line", F.trim("line", F.lit(BLANKS)))
         .filter("line <> ''")
         .select("doc_id", "site", "at", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))
     )

@@ -184,6 +184,24 @@ def test_main_text_of_a_page(spark):
     assert found[0]["n_chars"] == len(text)
 
 
+@pytest.mark.parametrize("page", [
+    '<body><div class="content no-sidebar">{}</div></body>', '<div id="page" class="has-share">{}</div>',
+    '<article><div class="comment-free">{}</div></article>', "<nav><a href=/>Home</a><article>{}</article>",
+    '<div class="ad-banner">Buy now</div><div>{}</div><div class="comment-list">First!</div>',
+])
+def test_containers_named_after_what_they_lack_keep_their_text(page):
+    text = "A quiet morning by the harbour, long before the first ferry leaves."
+    assert html_text.main_text(page.format(f"<p>{text}</p>")) == text
+
+
+def test_line_ends_do_not_matter(spark):
+    rows = [(k, f"own {k}{end}\n{end}\n\tAll rights reserved.{end}\nlast", f"site{k}") for k, end in enumerate(["", "\r"] * 4)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in lines.remove_boilerplate(frame, min_sites=8).collect()}
+    assert found[0] == rows[0][1] and found[1] == "own 1\r\n\r"
+    assert found[2] == "own 2\n"
+
+
 def test_leaked_items_are_found_and_clean_texts_are_not(spark):
     rng = np.random.default_rng(8)
     items = [invented(rng, "yb", 30, 8) + ". " + invented(rng, "yb", 6, 8) + "." for _ in range(12)]
