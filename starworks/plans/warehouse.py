@@ -547,9 +547,20 @@ def star_schema_transform(spark: SparkSession, root: str) -> DataFrame:
     return star.checked_counts()
 
 
+def require_keys(rows: DataFrame, fact: str) -> DataFrame:
+    """Fact rows whose required dimension keys raise an error where they did not resolve.
+
+    The test is part of the row's own expressions, so it costs no pass over the fact.
+    """
+    keys = [DIMENSION_SPECS[dim].surrogate_key for _column, dim, needed in FACT_LOOKUPS[fact] if needed]
+    error = F.raise_error(F.lit(f"unresolved required dimension key in {fact}"))
+    return rows.withColumns({k: F.coalesce(F.col(k), error.cast(rows.schema[k].dataType)) for k in keys})
+
+
 def table_query(table: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return load_star_schema(spark, root).table(table)
+        rows = load_star_schema(spark, root).table(table)
+        return require_keys(rows, table) if table in FACTS else rows
 
     run.__name__ = table
     run.__doc__ = f"The {table} warehouse table as the transform builds it."

@@ -21,7 +21,11 @@ RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
 MAX_ERROR_CHARS = 2000
 
 # Setting names whose values are credentials and never stored.
-_SECRET = re.compile(r"(password|passwd|secret|token|credential|private[_-]?key|api[_-]?key)", re.I)
+_SECRET_NAME = r"(?:password|passwd|pwd|secret|token|credential|private[_-]?key|access[_-]?key|api[_-]?key)"
+_SECRET = re.compile(_SECRET_NAME, re.I)
+# Credentials inside text: the user part of an address, and ``name=value`` options.
+_ADDRESS_USER = re.compile(r"(?<=://)[^/?#\s]*@")
+_SECRET_OPTION = re.compile(rf"[\w.-]*{_SECRET_NAME}[\w.-]*\s*[=:]\s*[^&;,\s]*", re.I)
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -39,13 +43,19 @@ EVENT_SCHEMA = T.StructType(
 
 
 def credential_free(settings: Mapping) -> dict:
-    """A copy of nested settings without any value whose name marks a credential."""
-    clean = {}
-    for k, v in settings.items():
-        if _SECRET.search(str(k)):
-            continue
-        clean[k] = credential_free(v) if isinstance(v, Mapping) else v
-    return clean
+    """A copy of nested settings without any value whose name marks a credential, and
+    without the credentials that addresses and option texts carry."""
+    return {k: _clean(v) for k, v in settings.items() if not _SECRET.search(str(k))}
+
+
+def _clean(value):
+    if isinstance(value, Mapping):
+        return credential_free(value)
+    if isinstance(value, (list, tuple, set)):
+        return [_clean(v) for v in value]
+    if isinstance(value, str):
+        return _SECRET_OPTION.sub("", _ADDRESS_USER.sub("", value))
+    return value
 
 
 class RunLog:
