@@ -11,11 +11,7 @@ replayed after a restart replaces its own output and is never counted twice.  Th
 current result is the sum of all deltas per group, a map-side-combined aggregation.
 
 Rows arriving after their own group's deadline are dropped before they reach the state.
-With ``expire`` a key's state is also dropped when the lateness window of its group
-closes (the watermark on ``received_at`` passes the deadline), so state stays bounded and
-a finished group never changes again; a correction that later moves such a row to a
-still-open group then counts there without leaving the closed one.  Without ``expire``
-every key keeps its state and the result equals keep-last over all rows exactly.
+Every key keeps its state, so the result equals keep-last over all other rows exactly.
 """
 
 from __future__ import annotations
@@ -32,25 +28,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from starworks.operators.cleanse import flag_invalid
 
 POSITION = ("src_file", "src_line")
-#: Files may be read this much later than files received after them.  State is held for as
-#: long beyond its deadline; streams that keep all state need no such limit.
-OUT_OF_ORDER = "30 days"
 
 
 @dataclass(frozen=True)
 class DeltaSpec:
-    """What one stream keeps: the dedupe key, the output group, the cent measures and
-    the validity and deadline of each row."""
+    """What one stream keeps: the dedupe key, the output group and the cent measures."""
 
     key: str
     groups: tuple[tuple[str, T.DataType], ...]
     measures: tuple[str, ...]  # long columns (cents or 0/1 flags)
-    expire: bool = False
 
     @property
     def state_schema(self) -> T.StructType:
         fields = [T.StructField("src_file", T.StringType()), T.StructField("src_line", T.IntegerType()),
-                  T.StructField("valid", T.BooleanType()), T.StructField("deadline_ms", T.LongType())]
+                  T.StructField("valid", T.BooleanType())]
         fields += [T.StructField(g, t) for g, t in self.groups]
         fields += [T.StructField(m, T.LongType()) for m in self.measures]
         return T.StructType(fields)
@@ -63,22 +54,15 @@ class DeltaSpec:
         return T.StructType(fields)
 
 
-def prepare(
-    rows: DataFrame, spec: DeltaSpec, invalid: Column, deadline: Column, undated_hold_days: int = 45
-) -> DataFrame:
-    """Drop rows received after their group's deadline; add the validity flag and the
-    deadline in milliseconds.  Rows without a business date have no group and no
-    deadline: they stay (as invalid last versions) and their state is held for
-    ``undated_hold_days`` after arrival."""
-    hold = F.col("received_at") + F.make_interval(days=F.lit(undated_hold_days))
+def prepare(rows: DataFrame, spec: DeltaSpec, invalid: Column, deadline: Column) -> DataFrame:
+    """Drop rows received after their group's deadline and add the validity flag.  Rows
+    without a business date have no group and no deadline: they stay, as invalid last
+    versions."""
     return (
         rows.withColumn("_deadline", deadline)
         .filter(F.col("_deadline").isNull() | (F.col("received_at") <= F.col("_deadline")))
         .withColumn("_valid", ~flag_invalid(invalid))
-        .withColumn("_received_ms", F.unix_millis("received_at"))
-        .withColumn("_deadline_ms", (F.unix_micros(F.coalesce("_deadline", hold)) / 1000).cast("long"))
-        .select(spec.key, *POSITION, "received_at", "_received_ms", "_valid", "_deadline_ms",
-                *[g for g, _t in spec.groups], *spec.measures)
+        .select(spec.key, *POSITION, "_valid", *[g for g, _t in spec.groups], *spec.measures)
     )
 
 
@@ -87,20 +71,15 @@ def _updater(spec: DeltaSpec):
     delta_cols = [f.name for f in spec.delta_schema.fields]
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(batches), ignore_index=True)
         rows = rows.sort_values(list(POSITION), kind="stable")
         best = rows.iloc[-1]
         old = state.get if state.exists else None
-        if spec.expire and old is not None and old[3] < best["_received_ms"]:
-            old = None  # its group was closed before this version came
         if old is not None and (old[0], old[1]) >= (best["src_file"], best["src_line"]):
             return
         out = []
         if old is not None and old[2]:
-            offset = 4
+            offset = 3
             g_old = list(old[offset:offset + len(groups)])
             m_old = list(old[offset + len(groups):])
             out.append(g_old + [-1] + [-(m or 0) for m in m_old])
@@ -108,14 +87,8 @@ def _updater(spec: DeltaSpec):
         measures = [None if pd.isna(best[m]) else int(best[m]) for m in spec.measures]
         if valid:
             out.append([best[g] for g in groups] + [1] + [m or 0 for m in measures])
-        deadline = int(best["_deadline_ms"])
-        state.update(tuple([best["src_file"], int(best["src_line"]), valid, deadline]
+        state.update(tuple([best["src_file"], int(best["src_line"]), valid]
                            + [best[g] for g in groups] + measures))
-        if spec.expire:
-            if deadline > state.getCurrentWatermarkMs():
-                state.setTimeoutTimestamp(deadline)
-            else:
-                state.remove()
         if out:
             yield pd.DataFrame(out, columns=delta_cols)
 
@@ -124,11 +97,8 @@ def _updater(spec: DeltaSpec):
 
 def keep_last_deltas(prepared: DataFrame, spec: DeltaSpec) -> DataFrame:
     """The stream of group deltas from keep-last state keyed by ``spec.key``."""
-    timeout = GroupStateTimeout.EventTimeTimeout if spec.expire else GroupStateTimeout.NoTimeout
-    timed = prepared.withWatermark("received_at", OUT_OF_ORDER) if spec.expire else prepared
-    return (
-        timed.groupBy(spec.key)
-        .applyInPandasWithState(_updater(spec), spec.delta_schema, spec.state_schema, "update", timeout)
+    return prepared.groupBy(spec.key).applyInPandasWithState(
+        _updater(spec), spec.delta_schema, spec.state_schema, "update", GroupStateTimeout.NoTimeout
     )
 
 

@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starworks.functions.dates import iso_week_start, parse_date, utc_midnight
+from starworks.functions.dates import parse_date, utc_midnight
 from starworks.functions.measures import delay_risk
 from starworks.operators.cleanse import fill_defaults, flag_invalid, keep_last
 from starworks.plans.warehouse import (
     PARSED_DATE,
     PROJECT_NAME_DEFAULT,
     costs_invalid,
-    incidents_invalid,
     progress_invalid,
     usage_invalid,
 )
@@ -40,6 +39,7 @@ from starworks.streaming.keep_last import (
     prepare,
     write_deltas,
 )
+from starworks.streaming.weekly_incidents import INCIDENT_SPEC, weekly_changes
 
 
 def read_stream(spark: SparkSession, folder: str, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,23 +66,9 @@ def run_available(writer, query_name: str | None = None) -> None:
 
 # -- incidents per ISO week --------------------------------------------------------------
 
-INCIDENT_SPEC = DeltaSpec(
-    key="incident_id",
-    groups=(("week_start", T.DateType()), ("severity", T.StringType())),
-    measures=("reportable",),
-    expire=True,
-)
-
-
 def incident_weekly_stream(stream: DataFrame, out: str, checkpoint: str, lateness_days: int = 30):
-    """Weekly incident counts; a row is ignored when received more than
-    ``lateness_days`` after the end of its ISO week."""
-    rows = stream.withColumn(PARSED_DATE, parse_date("incident_date")).withColumn(
-        "week_start", iso_week_start(PARSED_DATE)
-    ).withColumn("reportable", F.coalesce(F.col("reportable"), F.lit(False)).cast("long"))
-    deadline = utc_midnight(F.date_add("week_start", 7 + lateness_days))
-    prepared = prepare(rows, INCIDENT_SPEC, incidents_invalid(), deadline)
-    return write_deltas(keep_last_deltas(prepared, INCIDENT_SPEC), out, checkpoint)
+    """Weekly incident counts, final ``lateness_days`` after the end of each ISO week."""
+    return write_deltas(weekly_changes(stream, lateness_days), out, checkpoint)
 
 
 def incident_weekly_result(spark: SparkSession, out: str) -> DataFrame:

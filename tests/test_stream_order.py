@@ -10,6 +10,7 @@ from fixtures import land, working_day
 from starworks.session import scratch_folder
 from starworks.sources.schemas import SOURCE_SCHEMAS
 from starworks.streaming import streams
+from starworks.streaming.weekly_incidents import counted_weeks
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
@@ -27,3 +28,28 @@ def test_incidents_count_in_any_order_of_files(spark, order):
         streams.run_available(streams.incident_weekly_stream(stream, f"{work}/out", f"{work}/checkpoint"))
     result = streams.incident_weekly_result(spark, f"{work}/out").collect()
     assert len(result) == 1 and 3 in tuple(result[0])
+
+
+@pytest.mark.parametrize("files_read_at_once", [1, 2])
+def test_incident_moved_after_its_week_closed_stays_in_both_weeks(spark, files_read_at_once):
+    rows = working_day()
+    moved = dt.datetime(2025, 6, 2, 6, 0, tzinfo=dt.timezone.utc)
+    land(rows, "safety_incidents", incident_date="2025-05-20", received_at=moved, src_file="safety_incidents-20250602.csv")
+    schema = SOURCE_SCHEMAS["safety_incidents"]
+    landing, work = scratch_folder(spark, "landing-moved"), scratch_folder(spark, "stream-moved")
+    for k, version in enumerate(rows["safety_incidents"]):
+        spark.createDataFrame([tuple(version.get(f.name) for f in schema.fields)], schema).coalesce(1).write.parquet(f"{landing}/{k}")
+    stream = streams.read_stream(spark, landing, "safety_incidents", files_read_at_once)
+    streams.run_available(streams.incident_weekly_stream(stream, f"{work}/out", f"{work}/checkpoint"))
+    result = streams.incident_weekly_result(spark, f"{work}/out").collect()
+    assert {(str(r["week_start"]), r["incident_count"]) for r in result} == {("2025-04-14", 1), ("2025-05-19", 1)}
+
+
+def test_a_week_counts_the_last_version_received_before_it_closed():
+    first = ["a.csv", 1, "2025-04-14", True, "Minor", 0]
+    corrected = ["b.csv", 1, "2025-04-14", True, "Major", 1]
+    undated = ["c.csv", 1, None, False, "Major", 1]
+    assert counted_weeks({"2025-03-17": first, "2025-03-24": corrected}) == {("2025-04-14", "Major", 1)}
+    assert counted_weeks({"2025-03-17": first, "2025-04-21": undated}) == {("2025-04-14", "Minor", 0)}
+    assert counted_weeks({"2025-03-17": first, "2025-04-14": undated}) == set()
+    assert counted_weeks({"2025-03-17": corrected, "2025-03-24": first}) == {("2025-04-14", "Major", 1)}
