@@ -16,9 +16,18 @@ from fixtures import land, working_day, write_sources
 from starworks.operators.quality import QualityGateError
 from starworks.operators.cleanse import keep_last
 from starworks.plans import pipeline, reports, upserts, valid_rows, views, warehouse_constraints
-from starworks.plans.warehouse import StageWriter, build_star_schema, load_star_schema
+from starworks.plans.warehouse import StageWriter, build_star_schema, fact_project_costs, load_star_schema
 from starworks.sinks.export import export_csv, read_csv, write_csv
-from starworks.sinks.publish import PublishError, Warehouse, bind_catalog, column_statistics, publish
+from starworks.sinks.publish import (
+    PublishError,
+    ReconciliationError,
+    Warehouse,
+    assert_reconciled,
+    bind_catalog,
+    column_statistics,
+    publish,
+    reconcile,
+)
 from starworks.sinks.runs import RunLog, credential_free
 from starworks.sources.csv_files import read_csv_source, read_csv_sources
 from starworks.sources.raw import MalformedSourceError, MissingSourceError, read_source, read_sources
@@ -114,6 +123,30 @@ def test_publish_is_all_or_nothing(spark):
     with pytest.raises(PublishError):
         publish(warehouse, "first", star.tables)
 
+    def spoil(batch):
+        raise RuntimeError("no statistics")
+
+    with pytest.raises(RuntimeError):
+        publish(warehouse, "fourth", star.tables, before_commit=spoil)
+    assert warehouse.current_batch_id() == "first"
+
+
+def test_reconciliation_names_every_table_that_differs(spark):
+    counts = "table_name string, rows bigint"
+    supplied = spark.createDataFrame([("a", 3), ("b", 2), ("c", 1)], counts)
+    assert assert_reconciled(reconcile(supplied, supplied)) == 6
+    with pytest.raises(ReconciliationError, match="b, c$"):
+        assert_reconciled(reconcile(supplied, spark.createDataFrame([("a", 3), ("b", 4)], counts)))
+
+
+def test_fact_with_an_unresolved_required_key_fails(spark):
+    rows = working_day()
+    land(rows, "project_costs", cost_id="CL-2", material_id="MT-UNKNOWN")
+    assert fact_project_costs(spark, write_sources(spark, rows)).count() == 2
+    land(rows, "project_costs", cost_id="CL-3", contractor_id="CT-UNKNOWN")
+    with pytest.raises(Exception, match="unresolved required dimension key in fact_project_costs"):
+        fact_project_costs(spark, write_sources(spark, rows)).collect()
+
 
 def test_full_run_and_failed_run_history(spark):
     sources = write_sources(spark, working_day())
@@ -145,6 +178,9 @@ def test_run_log_folds_and_cuts_errors(spark):
     assert row["status"] == "FAILED" and len(row["error_message"]) == 2000
     assert json.loads(row["config_snapshot"]) == {"nested": {"keep": 1}}
     assert credential_free({"secret_token": 1, "host": "h"}) == {"host": "h"}
+    # made-up credentials
+    addresses = {"targets": [{"password": "x", "url": "jdbc:pg://amy:pw1@db:5432/w?user=amy&password=pw2&ssl=true"}]}
+    assert credential_free(addresses) == {"targets": [{"url": "jdbc:pg://db:5432/w?user=amy&&ssl=true"}]}
 
 
 def test_views_bind_to_published_batch(spark):
