@@ -6,24 +6,18 @@ keeping an invalid last version (a tombstone) is what lets a later delivery carr
 older copy of a row leave the key deleted.  The current table is the valid part of that
 state.
 
-Each merge writes a new version folder of the state and then appends one record to the
-store's log naming the version and the delivery days it applied; the record is the
-commit point.  A stop before the record leaves the previous version current, a rerun
-skips logged days, and reapplying a day changes nothing.  Because keep-last is decided by
-source position alone, merging a run of consecutive days at once gives exactly the state
-that merging them one by one gives; ``deliveries_per_merge`` sets how many days one merge
-takes.
-
-Every merge rewrites the state, so its cost grows with the table; a table format with an
-in-place MERGE (Delta Lake, Apache Iceberg) avoids that where one is available.
+Deliveries are appended to a change log and merged when read, so applying one costs as much
+as it is large.  A stop leaves the table as it was, a rerun goes on after the last applied
+delivery, reapplying a day changes nothing, and a day that gains rows later is applied
+again.  Because keep-last is decided by source position alone, applying several days at once
+gives exactly the state that applying them one by one gives; ``deliveries_per_merge`` sets
+how many days one append takes.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,22 +31,21 @@ from starworks.plans.warehouse import (
     with_star_schema,
 )
 from starworks.session import scratch_folder
+from starworks.sinks.changes import ChangeLog
 from starworks.sources.raw import read_source
 
-DELIVERY = "_delivery_day"
 VALID = "_valid"
+ROWS, REJECTS = "rows", "rejects"
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.IntegerType()),
-        T.StructField("days", T.ArrayType(T.DateType())),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
+
+def delivery_day() -> Column:
+    """The UTC day on which a row landed; rows without a time of receipt form one delivery."""
+    return F.coalesce(utc_date("received_at").cast("string"), F.lit("undated"))
 
 
 class KeepLastStore:
-    """A persistent keep-last table under ``root`` keyed by ``keys``."""
+    """A persistent keep-last table under ``root`` keyed by ``keys``, with the invalid rows
+    of all deliveries beside it."""
 
     def __init__(
         self,
@@ -62,76 +55,33 @@ class KeepLastStore:
         prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
         invalid: Callable[[], Column] | None = None,
     ):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.log = ChangeLog(spark, root, {ROWS: list(keys), REJECTS: ["src_file", "src_line", *keys]})
         self.keys = list(keys)
         self.prepare = prepare
         self.invalid = invalid
 
-    # -- log --------------------------------------------------------------------------
-    def _log(self) -> list:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").collect()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-
-    def applied_days(self) -> set[dt.date]:
-        return {d for r in self._log() for d in r["days"]}
-
-    def current_version(self) -> int | None:
-        versions = [r["version"] for r in self._log()]
-        return max(versions) if versions else None
-
-    def state(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/versions/v={v}")
-
-    # -- merge ------------------------------------------------------------------------
-    def _versioned(self, rows: DataFrame) -> DataFrame:
-        prepared = self.prepare(rows)
-        valid = ~flag_invalid(self.invalid()) if self.invalid else F.lit(True)
-        return prepared.withColumn(VALID, valid)
-
-    def merge(self, delivery: DataFrame, days: Sequence[dt.date]) -> int:
-        """Merge one or more deliveries (rows of ``days``) and commit a new version."""
-        incoming = self._versioned(delivery.drop(DELIVERY))
-        current = self.state()
-        combined = incoming if current is None else current.unionByName(incoming)
-        merged = keep_last(combined, self.keys)
-        version = (self.current_version() or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/versions/v={version}")
-        incoming.filter(~F.col(VALID)).drop(VALID).write.mode("overwrite").parquet(
-            f"{self.root}/rejects/v={version}"
-        )
-        record = (version, sorted(days), dt.datetime.now(dt.timezone.utc))
-        self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/log"
-        )
-        return version
-
     def apply(self, rows: DataFrame, deliveries_per_merge: int = 1) -> int:
-        """Apply every delivery day of ``rows`` not yet logged, in day order.  Returns the
-        number of merges made."""
-        with_day = rows.withColumn(DELIVERY, utc_date("received_at"))
-        done = self.applied_days()
-        days = sorted(
-            r[DELIVERY] for r in with_day.select(DELIVERY).distinct().collect() if r[DELIVERY] not in done
-        )
-        merges = 0
-        for i in range(0, len(days), deliveries_per_merge):
-            chunk = days[i : i + deliveries_per_merge]
-            delivery = with_day.filter(F.col(DELIVERY).between(chunk[0], chunk[-1]))
-            self.merge(delivery, chunk)
-            merges += 1
-        return merges
+        """Apply every delivery day of ``rows`` that is new or has gained rows, in day order.
+        Returns the number of appends made."""
+        pending = self.log.pending({ROWS: rows}, delivery_day())
+        valid = ~flag_invalid(self.invalid()) if self.invalid else F.lit(True)
+        chunks = [pending[i : i + deliveries_per_merge] for i in range(0, len(pending), deliveries_per_merge)]
+        for chunk in chunks:
+            delivered = rows.filter(delivery_day().isin([d.name for d in chunk]))
+            versions = self.prepare(delivered).withColumn(VALID, valid)
+            rejects = versions.filter(~F.col(VALID)).drop(VALID)
+            self.log.append(chunk, {ROWS: keep_last(versions, self.keys), REJECTS: rejects})
+        return len(chunks)
 
     def current(self) -> DataFrame | None:
         """Rows whose last version is valid."""
-        state = self.state()
+        state = self.log.current(ROWS)
         return None if state is None else state.filter(F.col(VALID)).drop(VALID)
 
+    def rejects(self) -> DataFrame | None:
+        """The invalid rows of all deliveries, each once."""
+        return self.log.current(REJECTS)
+
 
 # -- cost lines ------------------------------------------------------------------------------
 

@@ -214,8 +214,21 @@ def test_upsert_laws(spark, sf001):
     a = sorted(map(tuple, upserts.current_cost_lines(one_by_one).collect()), key=repr)
     b = sorted(map(tuple, upserts.current_cost_lines(at_once).collect()), key=repr)
     assert a == b
-    version = one_by_one.current_version()
-    assert one_by_one.apply(rows) == 0 and one_by_one.current_version() == version
+    records = list(one_by_one.log.records)
+    assert one_by_one.apply(rows) == 0 and one_by_one.log.records == records
+    assert one_by_one.rejects().count() == at_once.rejects().count() > 0
+
+
+def test_upsert_takes_rows_that_join_an_applied_day_late(spark):
+    rows = working_day()
+    store = upserts.cost_line_store(spark, scratch())
+    store.apply(read_source(spark, write_sources(spark, rows), "project_costs"))
+    land(rows, "project_costs", cost_id="CL-2")
+    land(rows, "project_costs", actual_cost_myr=-1.0)
+    late = read_source(spark, write_sources(spark, rows), "project_costs")
+    assert (store.apply(late), store.apply(late)) == (1, 0)
+    assert [r["cost_id"] for r in upserts.current_cost_lines(store).collect()] == ["CL-2"]
+    assert [r["cost_id"] for r in store.rejects().collect()] == ["CL-1"]
 
 
 def test_keys_do_not_depend_on_partition_count(spark, sf001):
@@ -268,7 +281,7 @@ def test_upsert_resumes_after_the_last_applied_delivery(spark, sf001):
     days = sorted(r["d"] for r in rows.select(F.to_date("received_at").alias("d")).distinct().collect())
     stopped = upserts.project_store(spark, scratch())
     stopped.apply(rows.filter(F.to_date("received_at") <= days[len(days) // 2]))
-    applied = len(stopped.applied_days())
+    applied = len(stopped.log.applied())
     assert stopped.apply(rows) == len(days) - applied
     fresh = upserts.project_store(spark, scratch())
     fresh.apply(rows, deliveries_per_merge=1000)
