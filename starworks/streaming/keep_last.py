@@ -1,31 +1,30 @@
-"""Keep-last streaming state with exact retractions.
+"""Keep-last over streams, kept as written versions.
 
-Rows of a source arrive as a stream; corrections arrive later under the same key.  The
-state store keeps, per dedupe key, the version with the largest source position seen so
-far and what it contributed to its output group.  When a newer version arrives the
-operator emits a retraction of the old contribution and the new one, so downstream sums
-stay exact.  Measures travel as integer cents, so no float error accumulates.
+Rows of a source arrive as a stream; corrections arrive later under the same key.  Each
+micro-batch is reduced to the last version per dedupe key in source order and written under
+``batch=<id>`` with overwrite: a batch replayed after a restart replaces its own output and
+is never counted twice.  The current result takes the last version per key over all batches,
+so corrections replace what they correct, whatever the order in which files are read.
+Measures travel as integer cents, so no float error accumulates.
 
-Each micro-batch's deltas are written under ``deltas/batch=<id>`` with overwrite: a batch
-replayed after a restart replaces its own output and is never counted twice.  The
-current result is the sum of all deltas per group, a map-side-combined aggregation.
+Rows arriving after their own group's deadline are dropped before they are written.  Every
+key stays correctable for good, and yet no task has to hold keys in memory: both reductions
+are aggregations that combine before their shuffle and spill to disk.
 
-Rows arriving after their own group's deadline are dropped before they reach the state.
-Every key keeps its state, so the result equals keep-last over all other rows exactly.
+Streams that need more than the last version keep their own state and write signed changes
+(``DeltaSpec.delta_schema``) instead; their current result is the sum of all changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starworks.operators.cleanse import flag_invalid
+from starworks.operators.cleanse import flag_invalid, keep_last
 
 POSITION = ("src_file", "src_line")
 
@@ -38,14 +37,6 @@ class DeltaSpec:
     groups: tuple[tuple[str, T.DataType], ...]
     measures: tuple[str, ...]  # long columns (cents or 0/1 flags)
 
-    @property
-    def state_schema(self) -> T.StructType:
-        fields = [T.StructField("src_file", T.StringType()), T.StructField("src_line", T.IntegerType()),
-                  T.StructField("valid", T.BooleanType())]
-        fields += [T.StructField(g, t) for g, t in self.groups]
-        fields += [T.StructField(m, T.LongType()) for m in self.measures]
-        return T.StructType(fields)
-
     @property
     def delta_schema(self) -> T.StructType:
         fields = [T.StructField(g, t) for g, t in self.groups]
@@ -66,53 +57,33 @@ def prepare(rows: DataFrame, spec: DeltaSpec, invalid: Column, deadline: Column)
     )
 
 
-def _updater(spec: DeltaSpec):
-    groups = [g for g, _t in spec.groups]
-    delta_cols = [f.name for f in spec.delta_schema.fields]
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(list(POSITION), kind="stable")
-        best = rows.iloc[-1]
-        old = state.get if state.exists else None
-        if old is not None and (old[0], old[1]) >= (best["src_file"], best["src_line"]):
-            return
-        out = []
-        if old is not None and old[2]:
-            offset = 3
-            g_old = list(old[offset:offset + len(groups)])
-            m_old = list(old[offset + len(groups):])
-            out.append(g_old + [-1] + [-(m or 0) for m in m_old])
-        valid = bool(best["_valid"])
-        measures = [None if pd.isna(best[m]) else int(best[m]) for m in spec.measures]
-        if valid:
-            out.append([best[g] for g in groups] + [1] + [m or 0 for m in measures])
-        state.update(tuple([best["src_file"], int(best["src_line"]), valid]
-                           + [best[g] for g in groups] + measures))
-        if out:
-            yield pd.DataFrame(out, columns=delta_cols)
-
-    return update
-
-
-def keep_last_deltas(prepared: DataFrame, spec: DeltaSpec) -> DataFrame:
-    """The stream of group deltas from keep-last state keyed by ``spec.key``."""
-    return prepared.groupBy(spec.key).applyInPandasWithState(
-        _updater(spec), spec.delta_schema, spec.state_schema, "update", GroupStateTimeout.NoTimeout
-    )
+def _write_batches(stream: DataFrame, out_folder: str, checkpoint: str, reduced: Callable[[DataFrame], DataFrame]):
+    out_folder = out_folder.rstrip("/")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        reduced(batch).write.mode("overwrite").parquet(f"{out_folder}/batch={batch_id}")
+
+    return stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update")
+
+
+def write_versions(prepared: DataFrame, spec: DeltaSpec, out_folder: str, checkpoint: str):
+    """Start the stream writing each micro-batch's last version per key under its batch id."""
+    return _write_batches(prepared, out_folder, checkpoint, lambda batch: keep_last(batch, [spec.key]))
 
 
 def write_deltas(deltas: DataFrame, out_folder: str, checkpoint: str):
     """Start the stream writing each micro-batch's deltas under its batch id."""
-    out_folder = out_folder.rstrip("/")
+    return _write_batches(deltas, out_folder, checkpoint, lambda batch: batch)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_folder}/batch={batch_id}")
 
-    return deltas.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update")
+def version_totals(spark: SparkSession, out_folder: str, spec: DeltaSpec) -> DataFrame:
+    """Groups with valid last versions and their summed measures (cents), from all versions."""
+    last = keep_last(spark.read.parquet(out_folder).drop("batch"), [spec.key]).filter("_valid")
+    sums = [F.sum(F.coalesce(m, F.lit(0))).alias(m) for m in spec.measures]
+    return last.groupBy(*[g for g, _t in spec.groups]).agg(F.count(F.lit(1)).alias("rows"), *sums)
 
 
-def current_totals(spark, out_folder: str, spec: DeltaSpec) -> DataFrame:
+def current_totals(spark: SparkSession, out_folder: str, spec: DeltaSpec) -> DataFrame:
     """Groups with kept rows and their summed measures (cents), from all deltas."""
     deltas = spark.read.schema(spec.delta_schema).parquet(out_folder)
     groups = [g for g, _t in spec.groups]

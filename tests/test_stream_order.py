@@ -53,3 +53,20 @@ def test_a_week_counts_the_last_version_received_before_it_closed():
     assert counted_weeks({"2025-03-17": first, "2025-04-21": undated}) == {("2025-04-14", "Minor", 0)}
     assert counted_weeks({"2025-03-17": first, "2025-04-14": undated}) == set()
     assert counted_weeks({"2025-03-17": corrected, "2025-03-24": first}) == {("2025-04-14", "Major", 1)}
+
+
+def test_corrected_cost_lines_are_written_as_last_versions(spark):
+    rows = working_day()
+    land(rows, "project_costs", actual_cost_myr=10.0)
+    land(rows, "project_costs", cost_date="2025-05-02", actual_cost_myr=25.5, src_file="project_costs-20250503.csv")
+    schema = SOURCE_SCHEMAS["project_costs"]
+    landing, work = scratch_folder(spark, "landing-costs"), scratch_folder(spark, "stream-costs")
+    for versions in (rows["project_costs"][2:], rows["project_costs"][:2]):  # the correction is read first
+        data = [tuple(v.get(f.name) for f in schema.fields) for v in versions]
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = streams.read_stream(spark, landing, "project_costs")
+        streams.run_available(streams.cost_monthly_stream(stream, f"{work}/out", f"{work}/checkpoint"))
+    written = spark.read.parquet(f"{work}/out").select("batch", "cost_id", "actual_cents").collect()
+    assert sorted(map(tuple, written)) == [(0, "CL-1", 2550), (1, "CL-1", 1000)]
+    result = streams.cost_monthly_result(spark, f"{work}/out").collect()
+    assert [(str(r["month_start"]), r["line_count"], float(r["actual_cost_myr"])) for r in result] == [("2025-05-01", 1, 25.5)]
