@@ -31,7 +31,7 @@ from starworks.sinks.publish import (
 from starworks.sinks.runs import RunLog, credential_free
 from starworks.sources.csv_files import read_csv_source, read_csv_sources
 from starworks.sources.raw import MalformedSourceError, MissingSourceError, read_source, read_sources
-from starworks.sources.schemas import SOURCE_SCHEMAS
+from starworks.sources.schemas import FACTS, SOURCE_SCHEMAS
 
 
 def scratch() -> str:
@@ -358,3 +358,9 @@ def test_published_rows_break_no_constraint(spark):
     reasons = spark.read.parquet(f"{warehouse.batch_folder('first')}/removed/fact_project_costs")
     assert {r["removal_reason"] for r in reasons.collect()} == {"unresolved project_key", "missing actual_cost_myr"}
     assert all(check(batch).isEmpty() for check in warehouse_constraints.CONSTRAINTS.values())
+
+
+def test_published_facts_read_rows_that_were_deduplicated_once(spark, sf001):
+    tables = pipeline._required(spark, sf001)
+    files = [f for fact in FACTS for f in tables[fact].inputFiles()]
+    assert files and all("/stage-" in f for f in files)
