@@ -238,3 +238,17 @@ def test_common_subsequence_equals_the_table_method(seed):
         for j, y in enumerate(b):
             table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
     assert decontaminate.common_subsequence(a, b) == table[-1, -1]
+
+
+def test_latent_space_has_the_leading_singular_vectors():
+    rng = np.random.default_rng(8)
+    matrix = rng.standard_normal((90, 40)) * 0.7 ** np.arange(40)
+    sketch = rng.standard_normal((40, 20))
+    for _ in range(2):
+        sketch = np.linalg.qr(sketch)[0]
+        product = matrix.T @ (matrix @ sketch)
+        vectors, values = decontaminate._singular_vectors(sketch, product)
+        sketch = product
+    _, exact, right = np.linalg.svd(matrix)
+    assert np.allclose(values[:8], exact[:8], rtol=1e-3)
+    assert np.allclose(np.abs(np.sum(vectors[:, :8].T * right[:8], axis=1)), 1, atol=1e-3)
