@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_root
 
-from starworks.operators.keys import number_by_key
+from starworks.operators.keys import LINES_PER_BUCKET, number_by_key, number_by_source
 from starworks.plans.warehouse import FACT_ROW_KEYS, load_star_schema
 
 SETTINGS = [(8, "true"), (8, "false"), (200, "true")]
@@ -41,3 +41,15 @@ def test_keys_are_numbered_in_text_order_with_null_last(spark):
     ordered = [r["k"] for r in sorted(rows, key=lambda r: r["n"])]
     assert ordered == [*sorted(k for k in keys if k), None]
     assert sorted(r["n"] for r in rows) == list(range(1, len(keys) + 1))
+
+
+def test_rows_are_numbered_by_file_and_line_without_moving_them(spark):
+    ends = [0, 1, 7, 8, 9, LINES_PER_BUCKET - 1, LINES_PER_BUCKET, LINES_PER_BUCKET + 9, 2**31 - 1]
+    places = [(file, line) for file in ("a/2.csv", "a/10.csv", "b") for line in ends]
+    frame = spark.createDataFrame([(f, n, f"{f}:{n}") for f, n in reversed(places)], "src_file string, src_line int, text string")
+    numbered = number_by_source(frame, "n")
+    assert [r["text"] for r in sorted(numbered.collect(), key=lambda r: r["n"])] == [f"{f}:{n}" for f, n in sorted(places)]
+    assert sorted(r["n"] for r in numbered.collect()) == list(range(1, len(places) + 1))
+    shuffles = numbered._jdf.queryExecution().optimizedPlan().toString().split("Repartition")[1:]
+    assert shuffles and not any("text#" in part.split("+-")[1] for part in shuffles)
+    assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
