@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 
 from fixtures import land, working_day, write_sources
+from starworks.functions.dates import parse_date
+from starworks.operators.cleanse import keep_last
 from starworks.operators.keys import UnresolvedKeyError
 from starworks.operators.quality import QualityGateError, enforce
 from starworks.plans import reports, views
@@ -141,6 +144,17 @@ def test_calendar_and_dates_of_rejected_rows(spark):
     assert cal[20250416]["full_date"] == dt.date(2025, 4, 16)
 
 
+def test_each_date_text_is_parsed_once(spark):
+    plan = star_of(spark, working_day()).table("dim_date")._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and "RLIKE" not in plan[plan.rindex("Aggregate"):].split("\n", 1)[1]
+
+
+def test_only_whole_calendar_dates_parse(spark):
+    texts = ["2024-02-29", "2023-02-29", "2024-02-29\n", " 2024-02-29", "2024-2-29", "+2024-02-29", "2024-02-29T00", "", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    assert [tuple(r) for r in rows.select("k", parse_date("t")).filter(parse_date("t").isNotNull()).collect()] == [(0, dt.date(2024, 2, 29))]
+
+
 def test_surrogate_keys_follow_text_order(spark):
     rows = working_day()
     land(rows, "projects", project_id="PRJ-A2")
