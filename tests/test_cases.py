@@ -267,3 +267,13 @@ def test_missing_sources_are_all_named(spark, tmp_path):
     with pytest.raises(MissingSourceError) as err:
         read_sources(spark, str(tmp_path))
     assert "projects" in str(err.value) and "safety_incidents" in str(err.value)
+
+
+def test_rows_are_deduplicated_by_the_end_of_their_key_first(spark):
+    rows = spark.createDataFrame(
+        [("USG-0001-00000001", "a", 1, 10), ("USG-0002-00000001", "a", 2, 20), ("USG-0001-00000001", "b", 1, 30), (None, "a", 3, 40), (None, "a", 4, 50)],
+        "id string, src_file string, src_line int, value int")
+    last = keep_last(rows, ["id"])
+    assert {(r["id"], r["value"]) for r in last.collect()} == {("USG-0001-00000001", 30), ("USG-0002-00000001", 20), (None, 50)}
+    plan = last._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[_groupingexpression#\d+, id#|Aggregate \[right\(", plan)
