@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from helpers import data_root
 
-from starworks.operators.keys import LINES_PER_BUCKET, number_by_key, number_by_source
-from starworks.plans.warehouse import FACT_ROW_KEYS, load_star_schema
+from starworks.operators.keys import LINES_PER_BUCKET, keep_lines, last_lines, number_by_key, number_by_source
+from starworks.plans.warehouse import FACT_ROW_KEYS, StageWriter, build_star_schema, load_star_schema
+from starworks.sources.raw import read_sources
 
 SETTINGS = [(8, "true"), (8, "false"), (200, "true")]
 
@@ -53,3 +54,30 @@ def test_rows_are_numbered_by_file_and_line_without_moving_them(spark):
     shuffles = numbered._jdf.queryExecution().optimizedPlan().toString().split("Repartition")[1:]
     assert shuffles and not any("text#" in part.split("+-")[1] for part in shuffles)
     assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_keys_and_places_move_when_last_versions_are_kept(spark):
+    places = [("b", 1), ("a", 9), ("a", 10), ("b", LINES_PER_BUCKET + 3), ("b", LINES_PER_BUCKET + 3), ("c", 0), ("c", 2)]
+    keys = ["k1", "k1", "k2", "k2", "k2", None, None]  # two rows of k2 are copies
+    good = [True, True, True, False, False, False, True]
+    frame = spark.createDataFrame(
+        [(k, f, n, f"{f}:{n}", g) for k, (f, n), g in zip(keys, places, good)],
+        "id string, src_file string, src_line int, text string, good boolean",
+    )
+    lines = last_lines(frame, ["id"], F.col("good"))
+    kept = keep_lines(frame, lines, ["id"], "rejected").select("id", "text", "rejected").collect()
+    assert sorted((str(r["id"]), r["text"], r["rejected"]) for r in kept) == [
+        ("None", "c:2", False), ("k1", "b:1", False), ("k2", f"b:{LINES_PER_BUCKET + 3}", True)
+    ]
+    assert "text#" not in lines._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+    numbered = number_by_source(frame.filter("text IN ('b:1', 'c:2')"), "n", lines)
+    assert {r["text"]: r["n"] for r in numbered.collect()} == {"b:1": 1, "c:2": 2}
+
+
+def test_a_written_batch_equals_a_lazy_one_and_writes_no_source_rows(spark, tmp_path):
+    root = os.path.join(data_root(), "odd")
+    lazy, written = load_star_schema(spark, root), build_star_schema(read_sources(spark, root), StageWriter(spark, str(tmp_path)))
+    for fact in ("fact_project_progress", "fact_equipment_usage"):
+        for one, other in ((lazy.table(fact), written.table(fact)), (lazy.rejected(fact), written.rejected(fact))):
+            assert sorted(map(str, one.collect())) == sorted(map(str, other.collect()))
+    assert "usage_id" not in spark.read.parquet(str(tmp_path / "equipment_usage")).columns
